@@ -33,18 +33,17 @@ _TOTAL = "__rank_total"
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's reliable checkpoint folder and cut its lineage.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``; it must
-    be shared storage that survives the loss of an executor.
+    The folder is the one the cluster names in ``spark.checkpoint.dir``, which
+    must be shared storage that survives the loss of an executor.  When the
+    session names none, a ``_checkpoints`` folder under the session's table
+    warehouse (also shared storage) is used.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            raise RuntimeError(
-                "exact ranking needs a reliable checkpoint folder: set spark.checkpoint.dir "
-                "to shared storage"
-            )
+            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 

@@ -23,11 +23,6 @@ SATISFACTION_COLUMNS = (
 )
 
 
-def patch_category_translation(spark: SparkSession, folder: str) -> DataFrame:
-    """The category lookup with the two missing translations inserted (existing rows win)."""
-    return ops.patch_category_translation(read_table(spark, folder, "category_translation"))
-
-
 def products_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: categories with 'unknown' defaults, dimensions and volume."""
     return load_model(spark, folder).products_clean
@@ -84,9 +79,6 @@ def item_facts(spark: SparkSession, folder: str) -> DataFrame:
     return load_model(spark, folder).item_facts
 
 
-# The patched lookup: every source row plus absent patch rows.
-PATCH_CATEGORY_TRANSLATION_SQL = with_model("SELECT * FROM translation_patched")
-
 PRODUCTS_CLEAN_SQL = with_model("SELECT * FROM products_clean")
 
 # Product rows with a category that has no exact translation after the patch.
