@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +46,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         if not folder:
             folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    # Keep the rows while the checkpoint is written, so the input is computed once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:

@@ -35,13 +35,16 @@ _TRANSLATION_SCHEMA = StructType(
 )
 
 
-def insert_missing(lookup: DataFrame, patch: DataFrame, key: str) -> DataFrame:
+def insert_missing(lookup: DataFrame, patch: DataFrame, key: str, patch_unique: bool = False) -> DataFrame:
     """``lookup`` plus the ``patch`` rows whose ``key`` it lacks; existing rows always win.
 
-    Idempotent: applying the same patch again adds nothing.  The patch is made
-    unique on ``key`` first so it cannot add a key twice.
+    Idempotent: applying the same patch again adds nothing.  Unless the caller
+    knows ``patch`` is unique on ``key`` it is made unique first, so it cannot
+    add a key twice.
     """
-    fresh = patch.dropDuplicates([key]).join(lookup.select(key), key, "left_anti")
+    if not patch_unique:
+        patch = patch.dropDuplicates([key])
+    fresh = patch.join(lookup.select(key), key, "left_anti")
     return lookup.unionByName(fresh.select(*lookup.columns))
 
 
@@ -50,8 +53,9 @@ def patch_category_translation(
 ) -> DataFrame:
     """The category lookup with the missing translations inserted."""
     spark = translation.sparkSession
-    rows = spark.createDataFrame(list(patch), _TRANSLATION_SCHEMA)
-    return insert_missing(translation, rows, "product_category_name")
+    unique = list({name: (name, english) for name, english in reversed(patch)}.values())
+    rows = spark.createDataFrame(unique, _TRANSLATION_SCHEMA)
+    return insert_missing(translation, rows, "product_category_name", patch_unique=True)
 
 
 def products_clean(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -103,8 +107,11 @@ def geolocation_centroids(geolocation: DataFrame) -> DataFrame:
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Payments with exact repeats removed (rows equal in order and sequence are copies)."""
-    return payments.dropDuplicates(["order_id", "payment_sequential"])
+    """Payments with exact repeats removed (rows equal in order and sequence are copies).
+
+    De-duplicating on every column keeps filters on any column pushable to the scan.
+    """
+    return payments.dropDuplicates()
 
 
 def payments_by_order(payments: DataFrame, fanout: bool = False) -> DataFrame:
@@ -140,8 +147,14 @@ def payments_by_order(payments: DataFrame, fanout: bool = False) -> DataFrame:
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Orders with exact repeats removed (rows equal in order_id are copies)."""
-    return orders.dropDuplicates(["order_id"])
+    """Orders with exact repeats removed.
+
+    Rows equal in order_id are copies, so de-duplicating on every column is
+    the same as on the key; grouping by every column lets Catalyst push
+    filters on any order column (such as the purchase-date window) below the
+    de-duplication and into the Parquet scan.
+    """
+    return orders.dropDuplicates()
 
 
 def in_window(purchase: Column, cfg: AnalysisConfig = DEFAULT_CONFIG) -> Column:
@@ -165,9 +178,10 @@ def orders_clean(
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     promised = F.col("order_estimated_delivery_date")
-    # Join first, then drop the repeats on (customer_id, order_id): the join's
-    # partitioning on customer_id already groups the copies, saving a shuffle.
-    joined = orders.join(buyers, "customer_id").dropDuplicates(["customer_id", "order_id"])
+    # Join first, then drop the repeated rows: the join's partitioning on
+    # customer_id already groups the copies, saving a shuffle, and grouping on
+    # every column lets the window filter of later steps reach the scan.
+    joined = orders.join(buyers, "customer_id").dropDuplicates()
     return joined.select(
         "order_id",
         "customer_id",

@@ -277,9 +277,8 @@ def run_refresh(spark: SparkSession, folder: str, root: str, cfg: AnalysisConfig
     run("clean", lambda out: write_clean_stage(staged_model(), out))
 
     def publish_stage(out: str) -> None:
-        base = MarketTables.from_folder(spark, staging)
         lookup = spark.read.parquet(table_path(f"{root}/clean", "category_translation"))
-        tables = MarketTables(**{**base.__dict__, "category_translation": lookup})
+        tables = MarketTables.from_folder(spark, staging).replace(category_translation=lookup)
         publish(OrderModel(tables, cfg), out)
 
     run("publish", publish_stage)

@@ -9,8 +9,6 @@ push filters and column pruning straight into the Parquet reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import TABLES
@@ -29,47 +27,53 @@ def read_table(spark: SparkSession, folder: str, name: str, typed: bool = True)
     return reader.parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class MarketTables:
-    """The nine raw tables of one marketplace snapshot, as lazy DataFrames."""
-
-    orders: DataFrame
-    customers: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    category_translation: DataFrame
-    order_items: DataFrame
-    order_payments: DataFrame
-    order_reviews: DataFrame
-    geolocation: DataFrame
+    """The nine raw tables of one marketplace snapshot, read lazily on first use.
+
+    Only the tables an analysis touches are opened, so building a query does
+    not list or read the footers of tables it never scans.  ``overrides``
+    replaces a table by an already built DataFrame (for example a patched
+    lookup read from a later stage).
+    """
+
+    NAMES = {
+        "orders": "market_orders",
+        "customers": "customers",
+        "sellers": "sellers",
+        "products": "products",
+        "category_translation": "category_translation",
+        "order_items": "order_items",
+        "order_payments": "order_payments",
+        "order_reviews": "order_reviews",
+        "geolocation": "geolocation",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.folder = folder
+        self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "MarketTables":
-        def read(name: str) -> DataFrame:
-            return read_table(spark, folder, name)
-
-        return cls(
-            orders=read("market_orders"),
-            customers=read("customers"),
-            sellers=read("sellers"),
-            products=read("products"),
-            category_translation=read("category_translation"),
-            order_items=read("order_items"),
-            order_payments=read("order_payments"),
-            order_reviews=read("order_reviews"),
-            geolocation=read("geolocation"),
-        )
+        return cls(spark, folder)
+
+    def replace(self, **frames: DataFrame) -> "MarketTables":
+        """A copy with some tables replaced, keyed by attribute name (e.g. ``category_translation``)."""
+        merged = {self.NAMES[k]: v for k, v in frames.items()}
+        return MarketTables(self.spark, self.folder, {**self._frames, **merged})
+
+    def table(self, name: str) -> DataFrame:
+        """The table with source name ``name``."""
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        names = type(self).NAMES
+        if attr in names:
+            return self.table(names[attr])
+        raise AttributeError(attr)
 
     def by_name(self) -> dict[str, DataFrame]:
         """The tables keyed by their source names, in the catalog's order."""
-        return {
-            "market_orders": self.orders,
-            "customers": self.customers,
-            "sellers": self.sellers,
-            "products": self.products,
-            "category_translation": self.category_translation,
-            "order_items": self.order_items,
-            "order_payments": self.order_payments,
-            "order_reviews": self.order_reviews,
-            "geolocation": self.geolocation,
-        }
+        return {name: self.table(name) for name in self.NAMES.values()}
