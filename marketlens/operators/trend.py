@@ -51,20 +51,33 @@ def monthly_trend(lifecycle: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) ->
     ).orderBy("month")
 
 
-def trend_series(trend: DataFrame) -> DataFrame:
-    """In-window months as a dated GMV series, with GMV in millions (half to even)."""
-    return (
-        trend.where("in_window")
-        .select(
-            F.to_date(F.col("month"), "yyyy-MM").alias("month_date"),
-            F.lit("In window").alias("window_label"),
-            "gmv_brl",
+SERIES_METRICS = ("gmv_brl", "order_count", "unique_customers", "aov_brl", "items_sold")
+
+
+def trend_series(trend: DataFrame, metric: str = "gmv_brl", include_outside: bool = False) -> DataFrame:
+    """Monthly trend as a dated series of one metric, for charting.
+
+    By default only in-window months are kept and GMV also comes in millions
+    (rounded half to even).  With ``include_outside`` every month is kept and
+    labelled 'In window' or 'Outside window'.
+    """
+    if metric not in SERIES_METRICS:
+        raise ValueError(f"metric must be one of {SERIES_METRICS}")
+    rows = trend if include_outside else trend.where("in_window")
+    label = F.when(F.col("in_window"), "In window").otherwise("Outside window")
+    extra = []
+    if metric == "gmv_brl":
+        extra.append(
             F.bround(F.col("gmv_brl") / F.lit(1_000_000).cast(DecimalType(7, 0)), 2)
             .cast(SUM_MONEY)
-            .alias("gmv_millions"),
+            .alias("gmv_millions")
         )
-        .orderBy("month_date")
-    )
+    return rows.select(
+        F.to_date(F.col("month"), "yyyy-MM").alias("month_date"),
+        label.alias("window_label"),
+        metric,
+        *extra,
+    ).orderBy("month_date")
 
 
 def trend_summary(trend: DataFrame) -> DataFrame:

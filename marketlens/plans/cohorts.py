@@ -24,6 +24,11 @@ def cohort_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return ops.cohort_pivot(cohort_retention(spark, folder))
 
 
+def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The retention matrix with its cells labelled M+1 ... M+12 for display."""
+    return ops.cohort_matrix(cohort_pivot(spark, folder))
+
+
 COHORT_CTES = f"""
 window_orders AS (
     SELECT order_id, customer_unique_id, purchase_month AS order_month
@@ -66,3 +71,13 @@ COHORT_PIVOT_SQL = with_model(
     )
     + "\nFROM cohort_retention GROUP BY 1 ORDER BY 1"
 )
+
+COHORT_MATRIX_SQL = with_model(
+    COHORT_CTES
+    + "\nSELECT cohort_month AS cohort,\n"
+    + ",\n".join(
+        f"       max(CASE WHEN months_since_acq = {k} THEN retention_pct END) AS \"M+{k}\""
+        for k in (1, 2, 3, 6, 9, 12)
+    )
+    + "\nFROM cohort_retention GROUP BY 1 ORDER BY 1"
+)
