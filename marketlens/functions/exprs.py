@@ -24,13 +24,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _expr(c: Column | str) -> Column:
+    return F.expr(c) if isinstance(c, str) else c
+
+
 def ratio(num: Column | str, den: Column | str, places: int, precision: int = 10) -> Column:
     """``num / den`` rounded half away from zero to ``places``; NULL when ``den`` is 0.
 
     Both sides must be exact (integers or decimals).  Scale a percentage by
-    multiplying the numerator by 100 before calling.
+    multiplying the numerator by 100 before calling.  Strings are SQL
+    expressions (a column name is one); given two strings the whole
+    expression is built in one step.
     """
-    quotient = F.try_divide(_col(num).cast(_NUM_TYPE), _col(den).cast(_DEN_TYPE))
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(
+            f"CAST(round(try_divide(CAST(({num}) AS DECIMAL(26,2)), CAST(({den}) AS DECIMAL(24,2))), "
+            f"{places}) AS DECIMAL({precision},{places}))"
+        )
+    quotient = F.try_divide(_expr(num).cast(_NUM_TYPE), _expr(den).cast(_DEN_TYPE))
     return F.round(quotient, places).cast(DecimalType(precision, places))
 
 

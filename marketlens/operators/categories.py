@@ -32,9 +32,6 @@ def category_revenue(item_facts: DataFrame, products: DataFrame) -> DataFrame:
         F.count("review_score").alias("score_n"),
         F.count_if(F.col("delivered_on_time")).alias("on_time_lines"),
     )
-    order = Window.orderBy(F.col("gmv").desc(), F.col("category"))
-    running = F.sum("gmv").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("gmv").over(Window.partitionBy())
     return per_category.select(
         "category",
         "orders",
@@ -45,11 +42,15 @@ def category_revenue(item_facts: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("gmv") + F.col("freight")).cast(SUM_MONEY).alias("revenue_with_freight_brl"),
         ratio("gmv", "orders", 2, 20).alias("avg_revenue_per_order_brl"),
         ratio("gmv", "items_sold", 2, 20).alias("avg_item_price_brl"),
-        ratio(F.col("freight") * 100, "gmv", 1).alias("freight_pct_of_gmv"),
+        ratio("freight * 100", "gmv", 1).alias("freight_pct_of_gmv"),
         ratio("score_sum", "score_n", 2).alias("avg_review_score"),
-        ratio(F.col("on_time_lines") * 100, "items_sold", 1).alias("on_time_pct"),
-        ratio(F.col("gmv") * 100, total, 2).alias("pct_of_total_gmv"),
-        ratio(running * 100, total, 2).alias("cum_pct_of_gmv"),
+        ratio("on_time_lines * 100", "items_sold", 1).alias("on_time_pct"),
+        ratio("gmv * 100", "sum(gmv) OVER ()", 2).alias("pct_of_total_gmv"),
+        ratio(
+            "sum(gmv) OVER (ORDER BY gmv DESC, category ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100",
+            "sum(gmv) OVER ()",
+            2,
+        ).alias("cum_pct_of_gmv"),
     ).orderBy(F.col("gmv_brl").desc(), "category")
 
 

@@ -44,7 +44,7 @@ def cohort_retention(base: DataFrame) -> DataFrame:
             "cohort_customers",
             "months_since_acq",
             "active_customers",
-            ratio(F.col("active_customers") * 100, "cohort_customers", 2).alias("retention_pct"),
+            ratio("active_customers * 100", "cohort_customers", 2).alias("retention_pct"),
         )
         .orderBy("cohort_month", "months_since_acq")
     )

@@ -8,7 +8,7 @@ once on the exact value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -85,16 +85,14 @@ def delivery_by_state(satisfaction: DataFrame) -> DataFrame:
         F.sum("review_score").alias("__score_sum"),
         F.count("review_score").alias("__score_n"),
     )
-    day_units = F.col("delivered_orders") * F.lit(MICROS_PER_DAY)
-    total = F.sum("delivered_orders").over(Window.partitionBy())
     return per_state.select(
         "customer_state",
         "delivered_orders",
-        ratio("__delivery_us", day_units, 1).alias("avg_delivery_days"),
-        ratio("__estimate_us", day_units, 1).alias("avg_estimated_days"),
-        ratio(F.col("__on_time") * 100, "delivered_orders", 1).alias("on_time_pct"),
+        ratio("__delivery_us", f"delivered_orders * {MICROS_PER_DAY}", 1).alias("avg_delivery_days"),
+        ratio("__estimate_us", f"delivered_orders * {MICROS_PER_DAY}", 1).alias("avg_estimated_days"),
+        ratio("__on_time * 100", "delivered_orders", 1).alias("on_time_pct"),
         ratio("__score_sum", "__score_n", 2).alias("avg_review_score"),
-        ratio(F.col("delivered_orders") * 100, total, 2).alias("pct_of_orders"),
+        ratio("delivered_orders * 100", "sum(delivered_orders) OVER ()", 2).alias("pct_of_orders"),
     ).orderBy(F.col("delivered_orders").desc(), "customer_state")
 
 
@@ -105,7 +103,7 @@ def on_time_rate(clean_orders: DataFrame) -> DataFrame:
     return delivered.agg(
         F.count_if(flag).alias("on_time"),
         F.count_if(~flag).alias("late"),
-    ).select("on_time", "late", ratio(F.col("on_time") * 100, F.col("on_time") + F.col("late"), 2).alias("on_time_pct"))
+    ).select("on_time", "late", ratio("on_time * 100", "on_time + late", 2).alias("on_time_pct"))
 
 
 def delay_curve(buckets: DataFrame, cap: int = 30) -> DataFrame:

@@ -206,5 +206,5 @@ def repeat_customer_rate(customers: DataFrame) -> DataFrame:
         records.alias("customer_ids"),
         "unique_customers",
         "repeat_customers",
-        ratio(F.col("repeat_customers") * 100, "unique_customers", 2).alias("repeat_pct"),
+        ratio("repeat_customers * 100", "unique_customers", 2).alias("repeat_pct"),
     )

@@ -94,17 +94,16 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
         F.sum(nano).alias("__nano_sum"),
         F.count(nano).alias("__nano_n"),
     )
-    everyone = Window.partitionBy()
     return per_segment.select(
         "segment",
         "customers",
-        ratio(F.col("customers") * 100, F.sum("customers").over(everyone), 1).alias("pct_of_base"),
+        ratio("customers * 100", "sum(customers) OVER ()", 1).alias("pct_of_base"),
         ratio("__recency", "customers", 0).alias("avg_recency_days"),
         ratio("__orders", "customers", 2).alias("avg_orders"),
         ratio("__gmv", "customers", 2, 20).alias("avg_lifetime_gmv"),
         F.col("__gmv").cast(SUM_MONEY).alias("segment_total_gmv"),
-        ratio(F.col("__gmv") * 100, F.sum("__gmv").over(everyone), 1).alias("segment_share_of_gmv"),
-        ratio("__nano_sum", F.col("__nano_n") * F.lit(1_000_000_000), 2).alias("avg_review_score"),
+        ratio("__gmv * 100", "sum(__gmv) OVER ()", 1).alias("segment_share_of_gmv"),
+        ratio("__nano_sum", "__nano_n * 1000000000", 2).alias("avg_review_score"),
     ).orderBy(F.col("segment_total_gmv").desc(), "segment")
 
 

@@ -65,7 +65,6 @@ def seller_metrics(item_facts: DataFrame, sellers: DataFrame) -> DataFrame:
         F.count_if(F.col("order_status") == "canceled").alias("canceled_lines"),
     )
     known = sellers.select("seller_id", "seller_state")
-    items = F.col("items_sold")
     return per_seller.join(known, "seller_id").select(
         "seller_id",
         "seller_state",
@@ -73,11 +72,11 @@ def seller_metrics(item_facts: DataFrame, sellers: DataFrame) -> DataFrame:
         "items_sold",
         "gmv_brl",
         "freight_brl",
-        ratio("gmv_brl", items, 2, 20).alias("avg_item_price"),
+        ratio("gmv_brl", "items_sold", 2, 20).alias("avg_item_price"),
         ratio("score_sum", "score_n", 2).alias("avg_review_score"),
-        ratio(F.col("one_star_lines") * 100, items, 1).alias("pct_one_star"),
-        ratio(F.col("on_time_lines") * 100, items, 1).alias("on_time_pct"),
-        ratio(F.col("canceled_lines") * 100, items, 2).alias("cancellation_pct"),
+        ratio("one_star_lines * 100", "items_sold", 1).alias("pct_one_star"),
+        ratio("on_time_lines * 100", "items_sold", 1).alias("on_time_pct"),
+        ratio("canceled_lines * 100", "items_sold", 2).alias("cancellation_pct"),
         "score_sum",
         "score_n",
         "one_star_lines",
@@ -135,13 +134,12 @@ def seller_pareto(
     per_band = banded.groupBy("__band", "bucket").agg(
         F.count(F.lit(1)).alias("sellers"), F.sum("gmv_brl").alias("__gmv")
     )
-    total = F.sum("__gmv").over(Window.partitionBy())
     return per_band.select(
         "__band",
         "bucket",
         "sellers",
         F.col("__gmv").cast(SUM_MONEY).alias("gmv_brl"),
-        ratio(F.col("__gmv") * 100, total, 2).alias("pct_of_total_gmv"),
+        ratio("__gmv * 100", "sum(__gmv) OVER ()", 2).alias("pct_of_total_gmv"),
     ).orderBy("__band").drop("__band")
 
 

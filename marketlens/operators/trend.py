@@ -7,7 +7,7 @@ of orders by month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -33,7 +33,6 @@ def monthly_trend(lifecycle: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) ->
         F.sum(F.when(gmv > 0, gmv)).alias("paid_gmv"),
         F.count_if(gmv > 0).alias("paid_orders"),
     )
-    previous = F.lag("gmv_sum").over(Window.orderBy("purchase_month"))
     start = F.lit(cfg.window_start.date())
     end = F.lit(cfg.window_end.date())
     return monthly.select(
@@ -46,8 +45,13 @@ def monthly_trend(lifecycle: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) ->
         F.col("freight_sum").cast(SUM_MONEY).alias("freight_brl"),
         (F.col("gmv_sum") + F.col("freight_sum")).cast(SUM_MONEY).alias("revenue_with_freight_brl"),
         ratio("paid_gmv", "paid_orders", 2, 20).alias("aov_brl"),
-        ratio(F.col("freight_sum") * 100, "gmv_sum", 1).alias("freight_pct_of_gmv"),
-        ratio((F.col("gmv_sum") - previous) * 100, previous, 1, 20).alias("mom_gmv_growth_pct"),
+        ratio("freight_sum * 100", "gmv_sum", 1).alias("freight_pct_of_gmv"),
+        ratio(
+            "(gmv_sum - lag(gmv_sum) OVER (ORDER BY purchase_month)) * 100",
+            "lag(gmv_sum) OVER (ORDER BY purchase_month)",
+            1,
+            20,
+        ).alias("mom_gmv_growth_pct"),
     ).orderBy("month")
 
 

@@ -9,7 +9,7 @@ single file in its table's row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -19,13 +19,13 @@ _DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 def as_csv_text(df: DataFrame) -> DataFrame:
     """Every column as text in the result dialect (booleans t/f, NULL kept as NULL)."""
 
-    def text(field) -> Column:
-        c = F.col(f"`{field.name}`")
+    def text(field) -> str:
+        name = f"`{field.name}`"
         if isinstance(field.dataType, BooleanType):
-            return F.when(c, "t").when(~c, "f").alias(field.name)
-        return c.cast("string").alias(field.name)
+            return f"CASE WHEN {name} THEN 't' WHEN NOT {name} THEN 'f' END AS {name}"
+        return f"CAST({name} AS STRING) AS {name}"
 
-    return df.select(*[text(f) for f in df.schema.fields])
+    return df.selectExpr(*[text(f) for f in df.schema.fields])
 
 
 def write_result_csv(df: DataFrame, path: str) -> None:

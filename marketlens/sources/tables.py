@@ -55,8 +55,24 @@ class MarketTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "MarketTables":
+        """Tables stored as Parquet datasets ``<folder>/<name>.parquet``."""
         return cls(spark, folder)
 
+    @classmethod
+    def from_csv_folder(cls, spark: SparkSession, folder: str) -> "MarketTables":
+        """Tables exported as header CSV files ``<folder>/<name>.csv``, read into the fixed schemas.
+
+        Columns bind by position; quoted line breaks and doubled quotes are
+        kept; a value that does not fit its type stops the read.
+        """
+        from marketlens.sources.results import read_typed_csv
+
+        frames = {
+            name: read_typed_csv(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name].schema)
+            for name in cls.NAMES.values()
+        }
+        return cls(spark, folder, frames)
+
     def replace(self, **frames: DataFrame) -> "MarketTables":
         """A copy with some tables replaced, keyed by attribute name (e.g. ``category_translation``)."""
         merged = {self.NAMES[k]: v for k, v in frames.items()}

@@ -36,3 +36,30 @@ def test_typed_csv_keeps_zip_text_and_multiline_comments(spark, scratch_dir):
     assert row.customer_zip_code_prefix == "01037"
     assert row.customer_city == 'sao "paulo"\nnorte'
     assert row.customer_id == "c1"
+
+
+def test_csv_folder_loads_all_tables_with_types(spark, scratch_dir):
+    from marketlens.schemas import TABLES
+    from marketlens.sources.tables import MarketTables
+
+    # Made-up one-row exports: a header line and one data line per table.
+    samples = {
+        "market_orders": "o1,c1,delivered,2017-03-01 10:00:00,,,,2017-03-20 00:00:00",
+        "customers": "c1,p1,01037,sao paulo,SP",
+        "sellers": "s1,13000,campinas,SP",
+        "products": "p1,cat_a,10,100,1,500,10,10,10",
+        "category_translation": "cat_a,cat_a_en",
+        "order_items": "o1,1,p1,s1,2017-03-05 00:00:00,10.50,2.25",
+        "order_payments": "o1,1,credit_card,3,12.75",
+        "order_reviews": 'r1,o1,5,,"ok, ""great""",2017-03-21 00:00:00,2017-03-22 10:00:00',
+        "geolocation": "01037,-23.5456,-46.6395,sao paulo,SP",
+    }
+    for name, line in samples.items():
+        with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8") as handle:
+            handle.write(",".join(TABLES[name].columns) + "\n" + line + "\n")
+    tables = MarketTables.from_csv_folder(spark, scratch_dir)
+    (item_row,) = tables.order_items.collect()
+    assert item_row.price == Decimal("10.50") and item_row.order_item_id == 1
+    (rev,) = tables.order_reviews.collect()
+    assert rev.review_comment_message == 'ok, "great"' and rev.review_comment_title is None
+    assert tables.orders.schema == TABLES["market_orders"].schema
