@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.exprs import ratio
-from marketlens.operators.model import SUM_MONEY, distinct_orders
+from marketlens.operators.model import SUM_MONEY
 
 
 def monthly_trend(lifecycle: DataFrame, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -97,11 +97,15 @@ def trend_summary(trend: DataFrame) -> DataFrame:
 
 
 def monthly_order_volume(orders: DataFrame) -> DataFrame:
-    """Raw order count per purchase month: all orders, any status, repeats once."""
+    """Raw order count per purchase month: all orders, any status, repeats once.
+
+    Repeated rows are copies sharing order id and month, so a distinct count
+    of ids per month equals a count of de-duplicated rows while shuffling only
+    (month, order id) pairs.
+    """
     return (
-        distinct_orders(orders)
-        .groupBy(F.trunc("order_purchase_timestamp", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("orders"))
+        orders.groupBy(F.trunc("order_purchase_timestamp", "month").alias("month"))
+        .agg(F.count_distinct("order_id").alias("orders"))
         .orderBy("month")
     )
 

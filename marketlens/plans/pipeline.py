@@ -201,11 +201,14 @@ def publish(model: OrderModel, out_dir: str) -> DataFrame:
     spark = model.tables.orders.sparkSession
     shared = model.order_satisfaction.persist(StorageLevel.MEMORY_AND_DISK)
     model.set("order_satisfaction", shared)
+    lines = model.item_facts.persist(StorageLevel.MEMORY_AND_DISK)
+    model.set("item_facts", lines)
     try:
         saved = save_intermediates(model)
         for name, df in published_results(model, saved).items():
             write_result_csv(df, f"{out_dir}/{name}")
     finally:
+        lines.unpersist()
         shared.unpersist()
     counts = [result_row_count(spark, f"{out_dir}/{name}").selectExpr(f"'{name}' AS report", "rows") for name in PUBLISHED]
     return reduce(DataFrame.unionByName, counts)
