@@ -6,9 +6,10 @@ the same answers as ``row_number``, ``ntile`` and a running ``sum`` over a
 global order, computed in parallel:
 
 1. range-partition the rows on the full sort order and sort each partition;
-2. record each row's partition and position, and checkpoint, so every later
-   branch sees the same partitions (range bounds come from sampling and would
-   otherwise differ between evaluations, or after a lost executor);
+2. record each row's partition and position and write the rows to the
+   session's checkpoint folder, so every later branch reads the same
+   partitions (range bounds come from sampling and would otherwise differ
+   between evaluations);
 3. count rows (and sum measures) per partition - a table with one row per
    partition - and turn the counts into offsets;
 4. broadcast the offsets back: rank = offset of the partition + position.
@@ -19,9 +20,9 @@ deterministic; ties are then broken exactly as the order says.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,27 +32,29 @@ _OFF = "__rank_offset"
 _TOTAL = "__rank_total"
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder (shared storage that survives lost executors).
+
+    It is the folder the cluster names in ``spark.checkpoint.dir``; when the
+    session names none, ``_checkpoints`` under the session's table warehouse.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return folder.rstrip("/")
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``, which
-    must be shared storage that survives the loss of an executor.  When the
-    session names none, a ``_checkpoints`` folder under the session's table
-    warehouse (also shared storage) is used.
+    The returned DataFrame's lineage starts at the written files, so every
+    later branch - and any task recomputed after an executor is lost - reads
+    exactly the same rows.  Parquet keeps the copy columnar and compressed.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(folder)
-    # Keep the rows while the checkpoint is written, so the input is computed once.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    path = f"{checkpoint_folder(spark)}/marketlens-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
@@ -72,7 +75,8 @@ def add_rank(
 
     ``running_sums`` maps an output column to a measure column; each output is
     the sum of the measure over ranks 1..rank.  ``total_col`` adds the number
-    of rows.  The result is checkpointed and carries no partitioning promise.
+    of rows.  The ranked rows are read back from the checkpoint folder and
+    carry no partitioning promise.
     """
     spark = df.sparkSession
     running_sums = running_sums or {}

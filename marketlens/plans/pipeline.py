@@ -38,7 +38,7 @@ from marketlens.plans.reports import (
 )
 from marketlens.schemas import TABLE_NAMES, TABLES, VIEW_DESCRIPTIONS
 from marketlens.sources.catalog import output_root, register_view, row_count, save_table
-from marketlens.sources.results import result_row_count, write_result_csv
+from marketlens.sources.results import write_result_csv
 from marketlens.sources.tables import MarketTables, table_path
 
 PUBLISHED = (
@@ -205,13 +205,14 @@ def publish(model: OrderModel, out_dir: str) -> DataFrame:
     model.set("item_facts", lines)
     try:
         saved = save_intermediates(model)
-        for name, df in published_results(model, saved).items():
-            write_result_csv(df, f"{out_dir}/{name}")
+        written = [
+            (name, write_result_csv(df, f"{out_dir}/{name}"))
+            for name, df in published_results(model, saved).items()
+        ]
     finally:
         lines.unpersist()
         shared.unpersist()
-    counts = [result_row_count(spark, f"{out_dir}/{name}").selectExpr(f"'{name}' AS report", "rows") for name in PUBLISHED]
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(written, "report string, rows bigint")
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,6 @@ back, which also cuts their lineage.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +16,7 @@ from marketlens.operators import categories, cohorts, delivery, rfm, sellers, tr
 from marketlens.operators.model import OrderModel
 from marketlens.plans.common import load_model
 from marketlens.sources.catalog import output_root, row_count, save_table
-from marketlens.sources.results import read_result_csv, result_lines, result_row_count, write_result_csv
+from marketlens.sources.results import read_result_csv, result_lines, write_result_csv
 from marketlens.sources.tables import read_table
 
 SELLER_METRICS_DESCRIPTION = "Per known seller: volume, value, service rates and raw counts."
@@ -28,13 +26,8 @@ COHORT_BASE_DESCRIPTION = "Per in-window order: the person's cohort month and mo
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
     """Write each result to ``out_dir/<name>`` and return one row per file: name and data rows."""
-    for name, df in outputs.items():
-        write_result_csv(df, f"{out_dir}/{name}")
-    counts = [
-        result_row_count(spark, f"{out_dir}/{name}").selectExpr(f"'{name}' AS {label}", "rows")
-        for name in outputs
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    written = [(name, write_result_csv(df, f"{out_dir}/{name}")) for name, df in outputs.items()]
+    return spark.createDataFrame(written, f"{label} string, rows bigint")
 
 
 def write_seller_report(model: OrderModel, out_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ single file in its table's row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -28,10 +28,16 @@ def as_csv_text(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[text(f) for f in df.schema.fields])
 
 
-def write_result_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` (already in its row order) as one header CSV file under ``path``, replacing it."""
+def write_result_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` (already in its row order) as one header CSV file under ``path``, replacing it.
+
+    Returns the number of data rows written, observed during the write itself
+    rather than by a second job.
+    """
+    written = Observation("rows_written")
     (
         as_csv_text(df)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
         .coalesce(1)
         .write.mode("overwrite")
         .options(**_DIALECT)
@@ -39,6 +45,7 @@ def write_result_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .csv(path)
     )
+    return int(written.get["rows"])
 
 
 def read_result_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
