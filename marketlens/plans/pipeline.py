@@ -20,11 +20,15 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.operators import categories, cohorts, delivery, model as model_ops, quality, rfm, sellers, trend
@@ -41,6 +45,12 @@ from marketlens.sources.catalog import output_root, register_view, row_count, sa
 from marketlens.sources.results import write_result_csv
 from marketlens.sources.tables import MarketTables, table_path
 
+T = TypeVar("T")
+
+# Session setting: how many independent result jobs the publish step keeps in flight at once.
+PUBLISH_PARALLELISM_CONF = "marketlens.publish.parallelism"
+DEFAULT_PUBLISH_PARALLELISM = 4
+
 PUBLISHED = (
     "category_revenue",
     "review_by_ontime",
@@ -152,19 +162,49 @@ def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- publish
 
 
-def save_intermediates(model: OrderModel) -> dict[str, DataFrame]:
+def publish_parallelism(spark: SparkSession) -> int:
+    """Independent publish jobs kept in flight at once (session setting, at least 1)."""
+    value = spark.conf.get(PUBLISH_PARALLELISM_CONF, None)
+    return max(1, int(value)) if value else DEFAULT_PUBLISH_PARALLELISM
+
+
+def run_together(spark: SparkSession, jobs: dict[str, Callable[[], T]], parallelism: int) -> dict[str, T]:
+    """Run independent Spark actions from a pool of driver threads; results keep the jobs' order.
+
+    Spark's scheduler accepts jobs from several threads of one application, so
+    the short final stages of one small result (a single-partition sort, a
+    one-file write) overlap with the scans and shuffles of the others instead
+    of leaving executors idle.  Each thread inherits the caller's local
+    properties and tags (job group, pool).  The first failure is raised once
+    every job has ended.
+    """
+    if parallelism <= 1 or len(jobs) <= 1:
+        return {name: job() for name, job in jobs.items()}
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        futures = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
+def save_intermediates(model: OrderModel, parallelism: int = 1) -> dict[str, DataFrame]:
     """Save the scored RFM base, seller metrics and cohort base as tables, replacing earlier copies."""
     metrics = sellers.seller_metrics(model.item_facts, model.tables.sellers)
-    return {
-        "rfm_scored": save_table(scored_people(model), "rfm_scored", RFM_SCORED_DESCRIPTION),
-        "seller_metrics": save_table(metrics, "seller_metrics", SELLER_METRICS_DESCRIPTION),
-        "cohort_base": save_table(cohorts.cohort_base(model.orders_clean), "cohort_base", COHORT_BASE_DESCRIPTION),
-    }
+    return run_together(
+        model.tables.orders.sparkSession,
+        {
+            "rfm_scored": lambda: save_table(scored_people(model), "rfm_scored", RFM_SCORED_DESCRIPTION),
+            "seller_metrics": lambda: save_table(metrics, "seller_metrics", SELLER_METRICS_DESCRIPTION),
+            "cohort_base": lambda: save_table(
+                cohorts.cohort_base(model.orders_clean), "cohort_base", COHORT_BASE_DESCRIPTION
+            ),
+        },
+        parallelism,
+    )
 
 
 def materialize_intermediates(spark: SparkSession, folder: str) -> DataFrame:
     """Save the three reused intermediate tables and report their row counts."""
-    saved = save_intermediates(load_model(spark, folder))
+    saved = save_intermediates(load_model(spark, folder), publish_parallelism(spark))
     return reduce(
         DataFrame.unionByName,
         [row_count(df, "table_name", name) for name, df in saved.items()],
@@ -191,24 +231,28 @@ def published_results(model: OrderModel, saved: dict[str, DataFrame]) -> dict[st
     }
 
 
-def publish(model: OrderModel, out_dir: str) -> DataFrame:
+def publish(model: OrderModel, out_dir: str, parallelism: int | None = None) -> DataFrame:
     """Write the eleven results as header files under ``out_dir``, one folder each.
 
     The order model is persisted while the results are written and the RFM,
-    seller and cohort bases are saved as tables first.  Returns one row per
+    seller and cohort bases are saved as tables first.  Independent saves and
+    writes run concurrently, ``parallelism`` at a time (default: the
+    ``marketlens.publish.parallelism`` session setting).  Returns one row per
     report with the data rows written.
     """
     spark = model.tables.orders.sparkSession
+    parallelism = publish_parallelism(spark) if parallelism is None else parallelism
     shared = model.order_satisfaction.persist(StorageLevel.MEMORY_AND_DISK)
     model.set("order_satisfaction", shared)
     lines = model.item_facts.persist(StorageLevel.MEMORY_AND_DISK)
     model.set("item_facts", lines)
     try:
-        saved = save_intermediates(model)
-        written = [
-            (name, write_result_csv(df, f"{out_dir}/{name}"))
+        saved = save_intermediates(model, parallelism)
+        writes = {
+            name: (lambda df=df, name=name: write_result_csv(df, f"{out_dir}/{name}"))
             for name, df in published_results(model, saved).items()
-        ]
+        }
+        written = list(run_together(spark, writes, parallelism).items())
     finally:
         lines.unpersist()
         shared.unpersist()

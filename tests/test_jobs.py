@@ -74,3 +74,23 @@ def test_rfm_report_reads_the_saved_table(spark, small, scratch_dir):
     segments = reports.write_rfm_report(load_model(spark, small), scratch_dir)
     assert "rfm_scored" in [t.name for t in spark.catalog.listTables()]
     assert segments.count() == len(_files(scratch_dir)["rfm_segments"].splitlines()) - 1
+
+
+def test_concurrent_publish_writes_the_same_files_as_serial(spark, small, scratch_dir):
+    serial = os.path.join(scratch_dir, "serial")
+    together = os.path.join(scratch_dir, "together")
+    pipeline.publish(load_model(spark, small), serial, parallelism=1)
+    pipeline.publish(load_model(spark, small), together, parallelism=6)
+    assert _files(serial) == _files(together)
+    assert len(_files(together)) == len(pipeline.PUBLISHED)
+
+
+def test_run_together_keeps_order_and_raises_a_failure(spark):
+    jobs = {name: (lambda n=n: spark.range(n).count()) for n, name in enumerate("abcde", start=1)}
+    assert list(pipeline.run_together(spark, jobs, 3).items()) == [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
+
+    def broken():
+        raise ValueError("bad job")
+
+    with pytest.raises(ValueError, match="bad job"):
+        pipeline.run_together(spark, {"ok": lambda: spark.range(3).count(), "bad": broken}, 2)
