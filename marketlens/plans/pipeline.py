@@ -20,20 +20,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.operators import categories, cohorts, delivery, model as model_ops, quality, rfm, sellers, trend
 from marketlens.operators.model import OrderModel
 from marketlens.plans.common import load_model
+from marketlens.plans.jobs import publish_parallelism, run_together
 from marketlens.plans.reports import (
     COHORT_BASE_DESCRIPTION,
     RFM_SCORED_DESCRIPTION,
@@ -45,12 +42,6 @@ from marketlens.sources.catalog import output_root, register_view, row_count, sa
 from marketlens.sources.results import write_result_csv
 from marketlens.sources.tables import MarketTables, table_path
 
-T = TypeVar("T")
-
-# Session setting: how many independent result jobs the publish step keeps in flight at once.
-PUBLISH_PARALLELISM_CONF = "marketlens.publish.parallelism"
-DEFAULT_PUBLISH_PARALLELISM = 4
-
 PUBLISHED = (
     "category_revenue",
     "review_by_ontime",
@@ -162,30 +153,6 @@ def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- publish
 
 
-def publish_parallelism(spark: SparkSession) -> int:
-    """Independent publish jobs kept in flight at once (session setting, at least 1)."""
-    value = spark.conf.get(PUBLISH_PARALLELISM_CONF, None)
-    return max(1, int(value)) if value else DEFAULT_PUBLISH_PARALLELISM
-
-
-def run_together(spark: SparkSession, jobs: dict[str, Callable[[], T]], parallelism: int) -> dict[str, T]:
-    """Run independent Spark actions from a pool of driver threads; results keep the jobs' order.
-
-    Spark's scheduler accepts jobs from several threads of one application, so
-    the short final stages of one small result (a single-partition sort, a
-    one-file write) overlap with the scans and shuffles of the others instead
-    of leaving executors idle.  Each thread inherits the caller's local
-    properties and tags (job group, pool).  The first failure is raised once
-    every job has ended.
-    """
-    if parallelism <= 1 or len(jobs) <= 1:
-        return {name: job() for name, job in jobs.items()}
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-        futures = {name: pool.submit(inherit(job)) for name, job in jobs.items()}
-    return {name: future.result() for name, future in futures.items()}
-
-
 def save_intermediates(model: OrderModel, parallelism: int = 1) -> dict[str, DataFrame]:
     """Save the scored RFM base, seller metrics and cohort base as tables, replacing earlier copies."""
     metrics = sellers.seller_metrics(model.item_facts, model.tables.sellers)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import categories, cohorts, delivery, rfm, sellers, trend
 from marketlens.operators.model import OrderModel
 from marketlens.plans.common import load_model
+from marketlens.plans.jobs import publish_parallelism, run_together
 from marketlens.sources.catalog import output_root, row_count, save_table
 from marketlens.sources.results import read_result_csv, result_lines, write_result_csv
 from marketlens.sources.tables import read_table
@@ -25,8 +26,14 @@ COHORT_BASE_DESCRIPTION = "Per in-window order: the person's cohort month and mo
 
 
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
-    """Write each result to ``out_dir/<name>`` and return one row per file: name and data rows."""
-    written = [(name, write_result_csv(df, f"{out_dir}/{name}")) for name, df in outputs.items()]
+    """Write each result to ``out_dir/<name>`` and return one row per file: name and data rows.
+
+    The writes are independent jobs and run concurrently (``publish_parallelism``).
+    """
+    writes = {
+        name: (lambda df=df, name=name: write_result_csv(df, f"{out_dir}/{name}")) for name, df in outputs.items()
+    }
+    written = list(run_together(spark, writes, publish_parallelism(spark)).items())
     return spark.createDataFrame(written, f"{label} string, rows bigint")
 
 
@@ -45,14 +52,23 @@ def write_seller_report(model: OrderModel, out_dir: str) -> DataFrame:
 
 
 def write_category_report(model: OrderModel, out_dir: str) -> DataFrame:
-    """Write the category economics and its top-15 view (the lookup patch is applied first)."""
+    """Write the category economics and its top-15 view (the lookup patch is applied first).
+
+    The per-category table (one row per category) is persisted so that both
+    files come from one pass over the item lines.
+    """
     spark = model.tables.orders.sparkSession
-    revenue = categories.category_revenue(model.item_facts, model.products_clean)
-    outputs = {
-        "category_revenue": revenue,
-        "top_categories": categories.top_categories(revenue, model.cfg.top_categories_limit),
-    }
-    return _write_all(spark, outputs, out_dir, "name")
+    revenue = categories.category_revenue(model.item_facts, model.products_clean).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        outputs = {
+            "category_revenue": revenue,
+            "top_categories": categories.top_categories(revenue, model.cfg.top_categories_limit),
+        }
+        return _write_all(spark, outputs, out_dir, "name")
+    finally:
+        revenue.unpersist()
 
 
 def write_delivery_report(model: OrderModel, out_dir: str) -> DataFrame:

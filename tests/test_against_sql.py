@@ -17,7 +17,19 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.conftest import data_root, duckdb_over
 
-MODULES = ("categories", "cohorts", "dashboard", "delivery", "model", "quality", "rfm", "sellers", "trend")
+MODULES = (
+    "categories",
+    "cohorts",
+    "dashboard",
+    "delivery",
+    "model",
+    "pipeline",
+    "quality",
+    "reports",
+    "rfm",
+    "sellers",
+    "trend",
+)
 
 
 def _pairs():

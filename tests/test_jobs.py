@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from marketlens.plans import pipeline, reports
+from marketlens.plans import jobs, pipeline, reports
 from marketlens.plans.common import load_model
 from tests.conftest import data_root
 
@@ -86,11 +86,11 @@ def test_concurrent_publish_writes_the_same_files_as_serial(spark, small, scratc
 
 
 def test_run_together_keeps_order_and_raises_a_failure(spark):
-    jobs = {name: (lambda n=n: spark.range(n).count()) for n, name in enumerate("abcde", start=1)}
-    assert list(pipeline.run_together(spark, jobs, 3).items()) == [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
+    work = {name: (lambda n=n: spark.range(n).count()) for n, name in enumerate("abcde", start=1)}
+    assert list(jobs.run_together(spark, work, 3).items()) == [("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
 
     def broken():
         raise ValueError("bad job")
 
     with pytest.raises(ValueError, match="bad job"):
-        pipeline.run_together(spark, {"ok": lambda: spark.range(3).count(), "bad": broken}, 2)
+        jobs.run_together(spark, {"ok": lambda: spark.range(3).count(), "bad": broken}, 2)
