@@ -10,6 +10,10 @@ Stages:
 * ``publish``: the eleven result files, with the reused intermediate tables
   saved once.
 
+Independent writes inside a stage (staging copies, view copies, saved tables,
+result files) are submitted together, ``marketlens.publish.parallelism`` at a
+time (``marketlens.plans.jobs``).
+
 ``run_refresh`` runs the stages so that a run stopped at any point and
 started again ends with the same outputs as one uninterrupted run: each stage
 writes into a fresh attempt folder, marks it complete, and only then moves it
@@ -76,8 +80,14 @@ def stage_tables(spark: SparkSession, folder: str, staging: str, strict: bool =
     tables = MarketTables.from_folder(spark, folder).by_name()
     if strict:
         quality.raise_on_violations(quality.validate_tables(tables))
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(staging, name))
+    run_together(
+        spark,
+        {
+            name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(table_path(staging, name)))
+            for name, df in tables.items()
+        },
+        publish_parallelism(spark),
+    )
     staged = MarketTables.from_folder(spark, staging).by_name()
     quality.column_statistics(staged).write.mode("overwrite").parquet(f"{staging}/_column_statistics")
     return load_report(staged)
@@ -126,10 +136,15 @@ def build_clean_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_stage(model: OrderModel, out: str) -> None:
-    """Write the patched lookup and the six cleaning views under ``out``."""
-    model.translation.write.mode("overwrite").parquet(table_path(out, "category_translation"))
+    """Write the patched lookup and the six cleaning views under ``out`` (concurrently)."""
+    writes = {
+        "category_translation": lambda: model.translation.write.mode("overwrite").parquet(
+            table_path(out, "category_translation")
+        )
+    }
     for name, df in model.views().items():
-        df.write.mode("overwrite").parquet(f"{out}/views/{name}.parquet")
+        writes[name] = lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{out}/views/{name}.parquet")
+    run_together(model.tables.orders.sparkSession, writes, publish_parallelism(model.tables.orders.sparkSession))
 
 
 def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
