@@ -178,10 +178,13 @@ def orders_clean(
     purchased = F.col("order_purchase_timestamp")
     delivered = F.col("order_delivered_customer_date")
     promised = F.col("order_estimated_delivery_date")
-    # Join first, then drop the repeated rows: the join's partitioning on
-    # customer_id already groups the copies, saving a shuffle, and grouping on
-    # every column lets the window filter of later steps reach the scan.
-    joined = orders.join(buyers, "customer_id").dropDuplicates()
+    # Drop the repeated rows before the join: partial aggregation collapses a
+    # large group of copies map-side, and the join stays free to be split by
+    # the adaptive skew join when one buyer record holds many orders (its
+    # output is shuffled again by order_id, so splitting adds no exchange).
+    # Grouping on every column lets the window filter of later steps reach
+    # the scan.
+    joined = distinct_orders(orders).join(buyers, "customer_id")
     return joined.select(
         "order_id",
         "customer_id",
