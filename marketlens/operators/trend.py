@@ -84,6 +84,25 @@ def trend_series(trend: DataFrame, metric: str = "gmv_brl", include_outside: boo
     ).orderBy("month_date")
 
 
+def trend_series_long(trend: DataFrame) -> DataFrame:
+    """Every month and each charted metric as one (month, metric, value) row.
+
+    One table serves a chart whose metric is picked by the reader: months
+    outside the analysis window are kept and labelled so the chart can show or
+    hide them, and counts are widened to the money type so that the five
+    metrics share one value column.  Rows are ordered by metric, then month.
+    """
+    label = F.when(F.col("in_window"), "In window").otherwise("Outside window")
+    wide = trend.select(
+        F.to_date(F.col("month"), "yyyy-MM").alias("month_date"),
+        label.alias("window_label"),
+        *[F.col(m).cast(SUM_MONEY).alias(m) for m in SERIES_METRICS],
+    )
+    return wide.unpivot(
+        ["month_date", "window_label"], list(SERIES_METRICS), "metric", "value"
+    ).orderBy("metric", "month_date")
+
+
 def trend_summary(trend: DataFrame) -> DataFrame:
     """In-window totals: GMV, peak month (earliest on a tie) and its GMV, AOV range."""
     peak = F.struct(-F.col("gmv_brl"), F.col("month"))

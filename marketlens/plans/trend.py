@@ -21,6 +21,11 @@ def trend_series(spark: SparkSession, folder: str) -> DataFrame:
     return ops.trend_series(monthly_trend(spark, folder))
 
 
+def trend_series_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month and each charted metric in long form, labelled inside or outside the window."""
+    return ops.trend_series_long(monthly_trend(spark, folder))
+
+
 def trend_summary(spark: SparkSession, folder: str) -> DataFrame:
     """In-window GMV total, peak month and AOV range."""
     return ops.trend_summary(monthly_trend(spark, folder))
@@ -76,6 +81,27 @@ SELECT CAST(strptime(month, '%Y-%m') AS DATE) AS month_date, 'In window' AS wind
 FROM monthly_trend WHERE in_window ORDER BY month_date"""
 )
 
+# Every month, five charted metrics in long form, labelled by the analysis window.
+TREND_SERIES_LONG_SQL = with_model(
+    MONTHLY_TREND_CTES
+    + """
+SELECT CAST(strptime(month, '%Y-%m') AS DATE) AS month_date,
+       CASE WHEN in_window THEN 'In window' ELSE 'Outside window' END AS window_label,
+       metric, value
+FROM (
+    SELECT month, in_window, 'gmv_brl' AS metric, CAST(gmv_brl AS DECIMAL(20,2)) AS value FROM monthly_trend
+    UNION ALL
+    SELECT month, in_window, 'order_count' AS metric, CAST(order_count AS DECIMAL(20,2)) AS value FROM monthly_trend
+    UNION ALL
+    SELECT month, in_window, 'unique_customers' AS metric, CAST(unique_customers AS DECIMAL(20,2)) AS value FROM monthly_trend
+    UNION ALL
+    SELECT month, in_window, 'aov_brl' AS metric, CAST(aov_brl AS DECIMAL(20,2)) AS value FROM monthly_trend
+    UNION ALL
+    SELECT month, in_window, 'items_sold' AS metric, CAST(items_sold AS DECIMAL(20,2)) AS value FROM monthly_trend
+) AS long_form
+ORDER BY metric, month_date"""
+)
+
 # In-window totals, earliest peak month and the AOV range.
 TREND_SUMMARY_SQL = with_model(
     MONTHLY_TREND_CTES

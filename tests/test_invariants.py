@@ -45,3 +45,18 @@ def test_people_agree_between_segments_and_cohorts(model):
     segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_base(model.order_satisfaction)))
     pivot = cohorts.cohort_pivot(cohorts.cohort_retention(cohorts.cohort_base(model.orders_clean)))
     assert one(segments, F.sum("customers")) == one(pivot, F.sum("m0_customers"))
+
+
+def test_long_series_holds_every_month_once_per_metric(model):
+    monthly = trend.monthly_trend(model.order_items_only_lifecycle)
+    long_form = trend.trend_series_long(monthly)
+    months = monthly.count()
+    per_metric = {r.metric: r.n for r in long_form.groupBy("metric").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert per_metric == {m: months for m in trend.SERIES_METRICS}
+    gmv_inside = [
+        (r.month_date, r.value)
+        for r in long_form.where("metric = 'gmv_brl' AND window_label = 'In window'").collect()
+    ]
+    assert gmv_inside == [(r.month_date, r.gmv_brl) for r in trend.trend_series(monthly).collect()]
+    orders = one(long_form.where("metric = 'order_count'"), F.sum("value"))
+    assert orders == one(monthly, F.sum("order_count"))
