@@ -75,6 +75,24 @@ def top_categories(categories: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
+def category_ranking(categories: DataFrame) -> DataFrame:
+    """Every category ranked by GMV (ties by name), with its share, running share and review band.
+
+    A top-n view for any n is the rows with ``rank <= n``; the running share
+    says how much of all GMV those n categories hold.
+    """
+    order = Window.orderBy(F.col("gmv_brl").desc(), F.col("category"))
+    return categories.select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        "category",
+        "gmv_brl",
+        "pct_of_total_gmv",
+        "cum_pct_of_gmv",
+        "avg_review_score",
+        review_band(F.col("avg_review_score")).alias("review_band"),
+    ).orderBy("rank")
+
+
 def category_summary(categories: DataFrame, k: int = 3) -> DataFrame:
     """Sum of the top ``k`` rounded GMV shares and the number of categories reviewed below 4.0."""
     order = Window.orderBy(F.col("gmv_brl").desc(), F.col("category"))

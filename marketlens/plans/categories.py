@@ -21,6 +21,11 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return ops.top_categories(category_revenue(spark, folder), 15)
 
 
+def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every category ranked by GMV with its share, running share and review band (a top-n view for any n)."""
+    return ops.category_ranking(category_revenue(spark, folder))
+
+
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """GMV share of the top three categories and the count reviewed below 4.0."""
     return ops.category_summary(category_revenue(spark, folder), 3)
@@ -74,6 +79,17 @@ SELECT * FROM (
 WHERE rank <= 15 ORDER BY rank"""
 )
 
+# Every category ranked by GMV, with shares and the review band.
+CATEGORY_RANKING_SQL = with_model(
+    CATEGORY_REVENUE_CTES
+    + """
+SELECT CAST(row_number() OVER (ORDER BY gmv_brl DESC, category) AS INTEGER) AS rank,
+       category, gmv_brl, pct_of_total_gmv, cum_pct_of_gmv, avg_review_score,
+       CASE WHEN avg_review_score < 4.0 THEN 'low'
+            WHEN avg_review_score >= 4.3 THEN 'high' ELSE 'middle' END AS review_band
+FROM category_revenue ORDER BY rank"""
+)
+
 # Share of the top three categories and categories reviewed below 4.0.
 CATEGORY_SUMMARY_SQL = with_model(
     CATEGORY_REVENUE_CTES

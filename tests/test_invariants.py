@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import cohorts, delivery, rfm, sellers, trend
+from marketlens.operators import categories, cohorts, delivery, rfm, sellers, trend
 from marketlens.plans.common import load_model
 from tests.conftest import data_root
 
@@ -60,3 +60,12 @@ def test_long_series_holds_every_month_once_per_metric(model):
     assert gmv_inside == [(r.month_date, r.gmv_brl) for r in trend.trend_series(monthly).collect()]
     orders = one(long_form.where("metric = 'order_count'"), F.sum("value"))
     assert orders == one(monthly, F.sum("order_count"))
+
+
+def test_category_ranking_prefix_is_the_top_view(model):
+    revenue = categories.category_revenue(model.item_facts, model.products_clean)
+    ranking = categories.category_ranking(revenue).collect()
+    top = categories.top_categories(revenue, 15).collect()
+    columns = ("rank", "category", "gmv_brl", "avg_review_score", "review_band")
+    assert [tuple(r[c] for c in columns) for r in ranking[: len(top)]] == [tuple(r) for r in top]
+    assert [r["rank"] for r in ranking] == list(range(1, revenue.count() + 1))
