@@ -137,6 +137,7 @@ def build_clean_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_clean_stage(model: OrderModel, out: str) -> None:
     """Write the patched lookup and the six cleaning views under ``out`` (concurrently)."""
+    spark = model.tables.orders.sparkSession
     writes = {
         "category_translation": lambda: model.translation.write.mode("overwrite").parquet(
             table_path(out, "category_translation")
@@ -144,7 +145,7 @@ def write_clean_stage(model: OrderModel, out: str) -> None:
     }
     for name, df in model.views().items():
         writes[name] = lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{out}/views/{name}.parquet")
-    run_together(model.tables.orders.sparkSession, writes, publish_parallelism(model.tables.orders.sparkSession))
+    run_together(spark, writes, publish_parallelism(spark))
 
 
 def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
