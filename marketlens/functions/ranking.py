@@ -20,43 +20,19 @@ deterministic; ties are then broken exactly as the order says.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.checkpoints import reliable_checkpoint
+
 _PID = "__rank_pid"
 _POS = "__rank_pos"
 _OFF = "__rank_offset"
 _TOTAL = "__rank_total"
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder (shared storage that survives lost executors).
-
-    It is the folder the cluster names in ``spark.checkpoint.dir``; when the
-    session names none, ``_checkpoints`` under the session's table warehouse.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    return folder.rstrip("/")
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
-
-    The returned DataFrame's lineage starts at the written files, so every
-    later branch - and any task recomputed after an executor is lost - reads
-    exactly the same rows.  Parquet keeps the copy columnar and compressed.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_folder(spark)}/marketlens-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
     if partitions:
         return partitions
