@@ -1,12 +1,12 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
 Encoding compiles the merge ranks into a finite-state transducer that is
-determinised as texts need it.  The transducer reads a piece of text byte by
-byte and keeps every segmentation that can still become the right one; as soon
-as all of them agree on the next token, that token is emitted.  A segmentation
-is right exactly when each pair of neighbouring tokens is what the merges make
-of their joined bytes, so a pair test is all a step needs.  The lookahead never
-exceeds the longest token of the vocabulary.
+determinised as texts need it.  Its states are the sets of unfinished tokens
+that can end at the byte just read; each transition lists the tokens that end
+there.  A segmentation is right exactly when each pair of neighbouring tokens is
+what the merges make of their joined bytes, so the transducer takes, of the
+tokens that end at a byte, the one that may follow what was chosen before it.
+Tokens are emitted once every reading that is still open agrees on them.
 
 Decoding joins the bytes of the tokens and passes them through an incremental
 UTF-8 decoder, which holds back a character whose bytes are not complete yet.
@@ -33,9 +33,11 @@ from pyspark.sql import functions as F
 # How texts are split before merging: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# A worker forgets its transducer states, or its finished pieces, beyond this many; they are then built anew.
-MAX_STATES = 200_000
+# A worker forgets what it knows of token pairs, or its finished pieces, beyond this many; they are then found anew.
+MAX_PAIRS = 500_000
 MAX_PIECES = 300_000
+# Beyond this many bytes of a piece, tokens that are certain are emitted before its end.
+MAX_OPEN = 4096
 MAX_PIECE_CHARS = 64
 DECODE_CHUNK = 8192
 
@@ -52,31 +54,28 @@ class BpeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
-        # Trie of the vocabulary: children by byte, and the token that ends at a node.
-        self.children: list[dict[int, int]] = [{}]
+        # Trie of the vocabulary: the child of a node at a byte, and the token that ends at a node.
+        self.child: dict[int, int] = {}
         self.token_at: list[int | None] = [None]
         for token, rank in ranks.items():
             node = 0
             for byte in token:
-                if byte not in self.children[node]:
-                    self.children[node][byte] = len(self.children)
-                    self.children.append({})
+                edge = node << 8 | byte
+                if edge not in self.child:
+                    self.child[edge] = len(self.token_at)
                     self.token_at.append(None)
-                node = self.children[node][byte]
+                node = self.child[edge]
             self.token_at[node] = rank
+        self.longest = max(map(len, ranks))
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
         self.older_pieces: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self._forget_states()
-
-    def _forget_states(self) -> None:
-        # A state is a tuple of readings: (the last emitted token and those still open, trie node of the next token).
-        start = (((-1,), 0),)
-        self.states = {start: 0}
-        self.readings = [start]
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # A state is the tuple of trie nodes that the last bytes lead to, the longest first; there are no more than nodes.
+        self.states = {(): 0}
+        self.nodes: list[tuple[int, ...]] = [()]
+        self.steps: list[dict[int, tuple[int, tuple[tuple[int, int], ...]]]] = [{}]
 
     def _last_merge(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -115,51 +114,58 @@ class BpeTransducer:
 
     def _follows(self, left: int, right: int) -> bool:
         """``_stay_apart``, remembered for pairs seen before; any token may come first."""
-        if left < 0:
-            return True
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= MAX_STATES:
-                self.apart.clear()
-            known = self.apart[left, right] = self._stay_apart(left, right)
+        if len(self.apart) >= MAX_PAIRS:
+            self.apart.clear()
+        known = self.apart[left << 32 | right] = left < 0 or self._stay_apart(left, right)
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Follow one byte from a state: the next state and the tokens that are now certain."""
-        after = []
-        for tokens, node in self.readings[state]:
-            node = self.children[node].get(byte)
-            if node is not None:
-                after.append((tokens, node))
-                token = self.token_at[node]
-                if token is not None and self._follows(tokens[-1], token):
-                    after.append(((*tokens, token), 0))
-        certain: tuple[int, ...] = ()
-        if len(after[0][0]) > 1:
-            certain = tuple(os.path.commonprefix([tokens for tokens, _ in after])[1:])
-            if certain:
-                after = [(tokens[len(certain) :], node) for tokens, node in after]
-        key = tuple(after)
-        target = self.states.setdefault(key, len(self.readings))
-        if target == len(self.readings):
-            self.readings.append(key)
+    def _step(self, state: int, byte: int) -> tuple[int, tuple[tuple[int, int], ...]]:
+        """Follow one byte from a state: the next state and the tokens that end there, with their lengths."""
+        after = tuple(node for at in (*self.nodes[state], 0) if (node := self.child.get(at << 8 | byte)) is not None)
+        target = self.states.setdefault(after, len(self.nodes))
+        if target == len(self.nodes):
+            self.nodes.append(after)
             self.steps.append({})
-        self.steps[state][byte] = found = target, certain
+        ends = [token for node in after if (token := self.token_at[node]) is not None]
+        found = target, tuple((token, len(self.token_bytes[token])) for token in ends)
+        self.steps[state][byte] = found
         return found
 
+    def _certain(self, chosen: list[int]) -> int:
+        """The position up to which every open reading has the same tokens."""
+        ends = set(range(max(1, len(chosen) - self.longest), len(chosen)))
+        while len(ends) > 1:
+            last = max(ends)
+            ends.remove(last)
+            ends.add(last - len(self.token_bytes[chosen[last]]))
+        return ends.pop()
+
+    def _tokens(self, chosen: list[int], end: int) -> list[int]:
+        """The tokens of the reading that ends at a position."""
+        out = []
+        while end:
+            out.append(chosen[end])
+            end -= len(self.token_bytes[chosen[end]])
+        return out[::-1]
+
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece that the split pattern found."""
-        if len(self.readings) > MAX_STATES:
-            self._forget_states()
-        state, out, steps = 0, [], self.steps
+        state, out, steps, apart = 0, [], self.steps, self.apart
+        # The token that ends at each open position, in the one right segmentation up to there.
+        chosen = [-1]
         for byte in piece:
-            state, tokens = steps[state].get(byte) or self._step(state, byte)
-            if tokens:
-                out += tokens
-        for tokens, node in self.readings[state]:
-            if not node:
-                out += tokens[1:]
-        return out
+            state, ends = steps[state].get(byte) or self._step(state, byte)
+            for token, length in ends:
+                before = chosen[-length]
+                known = apart.get(before << 32 | token)
+                if known or (known is None and self._follows(before, token)):
+                    chosen.append(token)
+                    break
+            if len(chosen) > MAX_OPEN:
+                certain = self._certain(chosen)
+                out += self._tokens(chosen, certain)
+                del chosen[:certain]
+        return out + self._tokens(chosen, len(chosen) - 1)
 
     def _new_piece(self, piece: str) -> bytes:
         """Token ids of a piece as 32-bit integers, remembered if the piece is short.
