@@ -23,6 +23,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -183,23 +184,23 @@ class BpeTransducer:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, as 32-bit integers."""
-        known, new = self.pieces.get, self._new_piece
-        out = []
-        for piece in self.split(text):
-            ids = known(piece)
-            if ids is None:
-                ids = new(piece)
-                known = self.pieces.get
-            out.append(ids)
+        pieces = self.split(text)
+        out = list(map(self.pieces.get, pieces))
+        missing = out.count(None)
+        at = -1
+        for _ in range(missing):
+            at = out.index(None, at + 1)
+            out[at] = self.pieces.get(pieces[at]) or self._new_piece(pieces[at])
         return b"".join(out)
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text of a stream of token ids, in parts that end at whole characters."""
-        utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-        ids = list(ids)
-        for at in range(0, len(ids), DECODE_CHUNK):
-            yield utf8.decode(b"".join(map(self.token_bytes.__getitem__, ids[at : at + DECODE_CHUNK])))
-        yield utf8.decode(b"", final=True)
+
+def decode_stream(ids: Iterable[int], token_bytes: dict[int, bytes]) -> Iterator[str]:
+    """Text of a stream of token ids, in parts that end at whole characters."""
+    utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+    ids = iter(ids)
+    while part := list(islice(ids, DECODE_CHUNK)):
+        yield utf8.decode(b"".join(map(token_bytes.__getitem__, part)))
+    yield utf8.decode(b"", final=True)
 
 
 @lru_cache(maxsize=2)
@@ -208,6 +209,12 @@ def transducer(path: str) -> BpeTransducer:
     return BpeTransducer(read_ranks(path))
 
 
+@lru_cache(maxsize=2)
+def tokens_by_id(path: str) -> dict[int, bytes]:
+    """Token bytes of a rank file by id, read once in each Python worker."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode_text(text: Column | str, ranks_path: str) -> Column:
     """Column of token ids (array<int>) of a text column."""
 
@@ -226,8 +233,8 @@ def decode_ids(ids: Column | str, ranks_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        bpe = transducer(ranks_path)
-        return pa.array(["".join(bpe.decode(row.values.to_numpy() if row.is_valid else ())) for row in rows], pa.string())
+        tokens = tokens_by_id(ranks_path)
+        return pa.array(["".join(decode_stream(row.as_py() or (), tokens)) for row in rows], pa.string())
 
     return decode(ids)
 
@@ -247,9 +254,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = default_ranks_path()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     ids = encode_documents(docs, path).select("doc_id", "token_ids")
+    # A step between the two keeps Spark from encoding each text a second time inside the decoder.
     return ids.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("token_ids", path), 256).alias("decoded_sha256"),
+        F.sha2(decode_ids(F.coalesce("token_ids", F.array()), path), 256).alias("decoded_sha256"),
     )

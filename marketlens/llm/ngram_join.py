@@ -245,6 +245,16 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component: that with the least ``doc_id``, once if it is repeated.
+
+    Rows without a ``doc_id`` cannot be told apart and all stay.
+    """
+    first = near_duplicate_components(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share at least 80 % of their five-word shingles, directly or through others."""
     return near_duplicate_components(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
