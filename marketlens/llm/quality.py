@@ -102,7 +102,7 @@ class LineField:
     moves: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], labels: Sequence[int], rounds: int = 120, penalty: float = 0.01) -> LineField:
+    def fit(cls, texts: Sequence[np.ndarray], labels: Sequence[int], rounds: int = 400, penalty: float = 0.0005) -> LineField:
         """Maximise the penalised likelihood of the labels by gradient ascent."""
         chains = [(x[:, 1:], y) for x, y in zip(texts, labels, strict=True) if len(x)]
         weights, moves = np.zeros(N_FEATURES), np.zeros((2, 2))
