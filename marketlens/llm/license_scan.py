@@ -70,26 +70,28 @@ def phrase_places(words: Column, phrase: str) -> Column:
 
 
 def word_rarity(words: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of every template word, over all rows of the column ``words``."""
+    """Inverse document frequency of every template word, over all rows of the column ``words``; words in none are left out."""
     vocabulary = sorted({word for _, wording, _ in TEMPLATES for word in wording.split()})
     # The empty word stands for the row itself.
     held = F.concat(F.array(F.lit("")), F.array_intersect("words", F.array(*map(F.lit, vocabulary))))
     # One row for each template word at most comes back.
     counts = dict(words.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return {word: math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
+    return {word: math.log(counts[""] / counts[word]) for word in vocabulary if word in counts}
 
 
 def rare_postings(rarity: dict[str, float]) -> list[dict[str, int]]:
     """For each template, its rarest words and where they stand in it."""
     found = []
     for _, wording, _ in TEMPLATES:
-        places = {word: at for at, word in reversed(list(enumerate(wording.split())))}
+        places = {word: at for at, word in reversed(list(enumerate(wording.split()))) if word in rarity}
         found.append({word: places[word] for word in sorted(places, key=lambda word: (-rarity[word], word))[:RARE_WORDS]})
     return found
 
 
 def _in_place(hits: Column, places: dict[str, int]) -> Column:
     """How many of a template's rare words stand in the text as far apart as in the template, at best."""
+    if len(places) < MIN_IN_PLACE:
+        return F.lit(0)
     start = F.create_map(*[F.lit(part) for pair in places.items() for part in pair])
     starts = F.filter(F.transform(hits, lambda hit: hit["at"] - start[hit["word"]]), lambda at: at.isNotNull())
     same = F.transform(F.array_distinct(starts), lambda at: F.size(starts) - F.size(F.array_remove(starts, at)))
@@ -113,7 +115,7 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     for (label, _, key_phrase), places in zip(TEMPLATES, templates, strict=True):
         count = _in_place(hits, places)
         is_found = (F.size(hits) >= MIN_IN_PLACE) & (count >= MIN_IN_PLACE) & (F.size(phrase_places(words, key_phrase)) > 0)
-        shares.append(F.when(is_found, F.struct(F.lit(label).alias("label"), (count / len(places)).alias("share"))))
+        shares.append(F.when(is_found, F.struct(F.lit(label).alias("label"), (count / max(1, len(places))).alias("share"))))
     phrases = F.struct(*[phrase_places(words, phrase).alias(label) for phrase, label in PHRASES.items()])
     split = split.withColumn("__phrases", phrases).withColumn("__found", F.array_compact(F.array(*shares)))
 
