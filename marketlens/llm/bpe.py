@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # A worker forgets what it knows of token pairs, or its finished pieces, beyond this many; they are then found anew.
-MAX_PAIRS = 500_000
+MAX_PAIRS = 400_000
 MAX_PIECES = 300_000
 # Beyond this many bytes of a piece, tokens that are certain are emitted before its end.
 MAX_OPEN = 4096
@@ -215,15 +215,19 @@ def tokens_by_id(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
 
 
+def _id_lists(rows: list[bytes]) -> pa.ListArray:
+    """Arrow lists from the ids of each text."""
+    ends = np.cumsum([0, *[len(row) // 4 for row in rows]], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
+
+
 def encode_text(text: Column | str, ranks_path: str) -> Column:
     """Column of token ids (array<int>) of a text column."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = transducer(ranks_path)
-        ids = [np.frombuffer(bpe.encode(text.as_py() or ""), np.int32) for text in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return _id_lists([bpe.encode(text.as_py() or "") for text in texts])
 
     return encode(text)
 
@@ -239,6 +243,19 @@ def decode_ids(ids: Column | str, ranks_path: str) -> Column:
     return decode(ids)
 
 
+def encode_and_decode(text: Column | str, ranks_path: str) -> Column:
+    """Struct column of a text's ``token_ids`` and the text ``decoded`` from them, in one pass."""
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        bpe = transducer(ranks_path)
+        ids = [bpe.encode(text.as_py() or "") for text in texts]
+        decoded = pa.array(["".join(decode_stream(memoryview(row).cast("i"), bpe.token_bytes)) for row in ids], pa.string())
+        return pa.StructArray.from_arrays([_id_lists(ids), decoded], ["token_ids", "decoded"])
+
+    return round_trip(text)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of ``text_col`` in ``ids_col`` (replaced if it exists); all other columns stay."""
     return docs.withColumn(ids_col, encode_text(F.col(text_col), ranks_path))
@@ -253,11 +270,10 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode the ids again: token count and digests of both, to prove the round trip."""
     path = default_ranks_path()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ids = encode_documents(docs, path).select("doc_id", "token_ids")
-    # A step between the two keeps Spark from encoding each text a second time inside the decoder.
+    ids = docs.select("doc_id", encode_and_decode("text", path).alias("r")).select("doc_id", "r.*")
     return ids.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.coalesce("token_ids", F.array()), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

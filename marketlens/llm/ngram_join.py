@@ -25,7 +25,9 @@ as its one shingle; NULL and empty texts have no shingles and no links.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,38 +47,63 @@ SCAN_COST = 4
 # Bits of the filter that tells which documents the comparison needs.
 FILTER_BITS = 1 << 20
 STAR_ROUNDS = 2
+# Texts are hashed in parts of at most this many bytes.
+PART_BYTES = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered until there are too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * _FACTOR
     return values ^ (values >> np.uint64(29))
 
 
+# A random-looking value for every byte, and 0 for those that separate words.
+_VALUES = _mix(_mix(np.arange(1, 257, dtype=np.uint64)))
+_VALUES[list(b" \t\n\r\x0b\x0c")] = 0
+_SPACE = re.compile(rb"[ \t-\r]")
+
+
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, for positions in a part of a text."""
+    inverse = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(PART_BYTES, base)])) for base in (_FACTOR, inverse))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text, in order."""
+    powers, inverses = _powers()
+    found, start = [], 0
+    while start < len(text):
+        end = start + PART_BYTES
+        if end < len(text):  # parts end at white space, unless a word is longer than a part
+            space = text.rfind(b" ", start, end)
+            end = space if space > start else (gap.start() if (gap := _SPACE.search(text, end)) else len(text))
+        signs = np.frombuffer(text[start:end], np.uint8)
+        if len(signs) > PART_BYTES:
+            found += [np.array([int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little")], np.uint64) for w in text[start:end].split()]
+        else:
+            values = _VALUES.take(signs)
+            in_word = values != 0
+            starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
+            starts = np.concatenate([[0], starts]) if in_word[0] else starts
+            if len(starts):
+                found.append(np.add.reduceat(values * powers[: len(signs)], starts) * inverses.take(starts))
+        start = end
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's shingles; A-Z count as a-z."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    width = min(WIDTH, len(words))
-    found = np.full(len(words) - width + 1, width, np.uint64)
+    hashes = _mix(word_hashes((text or "").encode().lower()))
+    if not len(hashes):
+        return hashes
+    width = min(WIDTH, len(hashes))
+    found = np.full(len(hashes) - width + 1, width, np.uint64)
     for at in range(width):
         found = found * _FACTOR + hashes[at : at + len(found)]
-    return np.unique(_mix(found))
+    found = np.sort(_mix(found))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
 
 def least_overlap(size: int) -> int:
@@ -92,10 +119,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingle frequencies by cell, then set sizes, of one partition's texts."""
     counts = np.zeros(CELLS + MAX_LIGHT + 1, np.int64)
     for batch in batches:
+        cells = [np.empty(0, np.int64)]
         for text in batch.column(0):
             found = shingles(text.as_py())
-            np.add.at(counts, _cells(found), 1)
+            cells.append(_cells(found))
             counts[CELLS + min(len(found), MAX_LIGHT)] += 1
+        counts[:CELLS] += np.bincount(np.concatenate(cells), minlength=CELLS)
     cells = np.flatnonzero(counts)
     yield pa.record_batch([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
@@ -128,6 +157,12 @@ def search_keys(found: np.ndarray, frequency: np.ndarray, boundary: int) -> np.n
     return np.unique(np.concatenate(keys))
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrow lists of hashes, as signed integers."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *rows]).view(np.int64)))
+
+
 def _set_columns(text: Column, frequency: np.ndarray, boundary: int) -> Column:
     @F.arrow_udf("n int, set_key binary, keys array<long>")
     def describe(texts: pa.Array) -> pa.Array:
@@ -136,11 +171,9 @@ def _set_columns(text: Column, frequency: np.ndarray, boundary: int) -> Column:
             found = shingles(text.as_py())
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            keys.append(search_keys(found, frequency, boundary).view(np.int64))
-        ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
+            keys.append(search_keys(found, frequency, boundary))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), lists], ["n", "set_key", "keys"]
+            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), _lists(keys)], ["n", "set_key", "keys"]
         )
 
     return describe(text)
@@ -160,16 +193,15 @@ def _whole_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     bits[wanted["bit"].to_numpy()] = True
     packed = np.packbits(bits)
 
-    @F.arrow_udf("set_key binary, shingles array<long>")
-    def whole(bit: pa.Array, texts: pa.Array) -> pa.Array:
-        needed = np.unpackbits(packed)[bit.to_numpy()]
-        sets = [shingles(text.as_py()) if need else None for need, text in zip(needed, texts, strict=True)]
-        digests = [None if s is None else hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-        lists = pa.array([None if s is None else s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), lists], ["set_key", "shingles"])
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        needed = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(needed[batch.column(0).to_numpy()]))
+            sets = [shingles(text.as_py()) for text in batch.column(2)]
+            digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+            yield pa.record_batch([batch.column(1), pa.array(digests, pa.binary()), _lists(sets)], ["first_doc", "set_key", "shingles"])
 
-    again = docs.select(F.col("doc_id").alias("first_doc"), whole(_filter_bit(F.col("doc_id")), F.col("text")).alias("s"))
-    again = again.where("s.set_key IS NOT NULL").select("first_doc", "s.*")
+    again = docs.select(_filter_bit(F.col("doc_id")), "doc_id", "text").mapInArrow(whole, "first_doc long, set_key binary, shingles array<long>")
     same = [again.set_key == classes.set_key, again.first_doc.eqNullSafe(classes.first_doc)]
     # Repeated rows of one document would give its class twice.
     return again.join(classes, same).select("cid", "shingles").dropDuplicates(["cid"])
