@@ -13,7 +13,8 @@ size-aware:
   for partners.  The boundary between light and heavy is the one with the
   least total cost over the sizes found in the data; sets close to it do both.
 
-Candidates are compared in full.  Within a list, members first meet one common
+Candidates are first held against each other by the bits of a short signature,
+which bound what they can share, and then compared in full.  Within a list, members first meet one common
 partner, so that a group of near copies becomes one component in linear time;
 then every pair that still lies in different components is compared.  No list
 is cut and no pair is skipped but those already connected.
@@ -44,6 +45,8 @@ CELLS = 1 << 17
 MAX_LIGHT = 400
 # Reading one entry of an inverted list, against making one pair of shingles.
 SCAN_COST = 4
+# Bits that stand for a set where it is first held against another.
+SIGNATURE_BITS = 1024
 # Bits of the filter that tells which documents the comparison needs.
 FILTER_BITS = 1 << 20
 STAR_ROUNDS = 2
@@ -157,6 +160,13 @@ def search_keys(found: np.ndarray, frequency: np.ndarray, boundary: int) -> np.n
     return np.unique(np.concatenate(keys))
 
 
+def signature(found: np.ndarray) -> np.ndarray:
+    """A bit for each shingle; what one set has and another lacks shows in their bits, but for shared ones."""
+    bits = np.zeros(SIGNATURE_BITS, bool)
+    bits[(found >> np.uint64(32)).astype(np.int64) % SIGNATURE_BITS] = True
+    return np.packbits(bits).view(np.uint64)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     """Arrow lists of hashes, as signed integers."""
     ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
@@ -164,16 +174,18 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 def _set_columns(text: Column, frequency: np.ndarray, boundary: int) -> Column:
-    @F.arrow_udf("n int, set_key binary, keys array<long>")
+    @F.arrow_udf("n int, set_key binary, signature array<long>, keys array<long>")
     def describe(texts: pa.Array) -> pa.Array:
-        sizes, digests, keys = [], [], []
+        sizes, digests, signatures, keys = [], [], [], []
         for text in texts:
             found = shingles(text.as_py())
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
+            signatures.append(signature(found))
             keys.append(search_keys(found, frequency, boundary))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), _lists(keys)], ["n", "set_key", "keys"]
+            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), _lists(signatures), _lists(keys)],
+            ["n", "set_key", "signature", "keys"],
         )
 
     return describe(text)
@@ -202,13 +214,32 @@ def _whole_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column(1), pa.array(digests, pa.binary()), _lists(sets)], ["first_doc", "set_key", "shingles"])
 
     again = docs.select(_filter_bit(F.col("doc_id")), "doc_id", "text").mapInArrow(whole, "first_doc long, set_key binary, shingles array<long>")
-    same = [again.set_key == classes.set_key, again.first_doc.eqNullSafe(classes.first_doc)]
     # Repeated rows of one document would give its class twice.
-    return again.join(classes, same).select("cid", "shingles").dropDuplicates(["cid"])
+    again = again.dropDuplicates(["first_doc", "set_key"])
+    return again.join(classes, ["first_doc", "set_key"]).select("cid", "shingles")
+
+
+def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those pairs that may be similar enough, by an upper bound of what they share.
+
+    Every bit that only one of two signatures has is a shingle that only one set has.
+    """
+
+    def only(one: str, other: str) -> Column:
+        bits = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("cid").alias(side), F.col("n").alias(f"n{side}"), F.col("signature").alias(f"s{side}")), side)
+    bound = pairs.withColumn("i", F.least(F.col("na") - only("sa", "sb"), F.col("nb") - only("sb", "sa")))
+    return bound.where("100 * i >= 80 * (na + nb - i)").select("a", "b")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs of classes (``a``, ``b``) whose sets are similar enough."""
+    pairs = reliable_checkpoint(_possible(pairs, classes))
+    members = pairs.select(F.explode(F.array("a", "b")).alias("cid")).distinct()
+    sets = reliable_checkpoint(_whole_sets(docs, members.join(classes.select("cid", "set_key", "first_doc"), "cid")))
     first = sets.select(F.col("cid").alias("a"), F.col("shingles").alias("sa"))
     second = sets.select(F.col("cid").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -234,7 +265,7 @@ def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     described = docs.select("doc_id", _set_columns(F.col("text"), frequency, boundary).alias("s")).select("doc_id", "s.*")
     described = reliable_checkpoint(described)
     classes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("keys").alias("keys")
     )
     classes = reliable_checkpoint(classes.withColumn("cid", F.monotonically_increasing_id()))
 
@@ -242,8 +273,6 @@ def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     entries = classes.select("cid", "n", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("cid").alias("members")).where("members > 1").select("key")
     lists = reliable_checkpoint(entries.join(shared, "key"))
-    members = lists.select("cid").distinct().join(classes.select("cid", "set_key", "first_doc"), "cid")
-    sets = reliable_checkpoint(_whole_sets(docs, members))
 
     similar_size = "5 * least(n, m) >= 4 * greatest(n, m)"
     links = None
@@ -252,12 +281,12 @@ def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         hub = F.min_by(F.struct("cid", "n", "root"), F.xxhash64("cid", F.lit(turn)))
         hubs = rows.groupBy("key").agg(hub.alias("hub")).select("key", "hub.cid", "hub.n", "hub.root").toDF("key", "hub", "m", "hub_root")
         pairs = rows.join(hubs, "key").where(f"root != hub_root AND {similar_size}")
-        found = _linked(pairs.select(F.least("cid", "hub").alias("a"), F.greatest("cid", "hub").alias("b")).distinct(), sets)
+        found = _linked(pairs.select(F.least("cid", "hub").alias("a"), F.greatest("cid", "hub").alias("b")).distinct(), classes, docs)
         links = reliable_checkpoint(found if links is None else links.union(found))
         rows = reliable_checkpoint(_with_roots(lists, links))
     others = rows.select("key", F.col("cid").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
     pairs = rows.withColumnRenamed("cid", "a").join(others, "key").where(f"a < b AND root != other_root AND {similar_size}")
-    links = reliable_checkpoint(links.union(_linked(pairs.select("a", "b").distinct(), sets)))
+    links = reliable_checkpoint(links.union(_linked(pairs.select("a", "b").distinct(), classes, docs)))
     return described, classes, links
 
 
