@@ -1,9 +1,9 @@
 """Exact arithmetic and date helpers as JVM-side column expressions.
 
 Rates and means are computed from exact integer or decimal sums and rounded
-once at the end, half away from zero.  Dividing decimals this way keeps at
-least twelve fractional digits before the final rounding, so a value such as
-283.29 / 2 rounds to 141.65 instead of drifting through a double.
+once, half away from zero.  The rounding is done in whole numbers, so a value
+such as 283.29 / 2 rounds to 141.65 and one just below a half rounds down,
+however large the sums are.
 """
 
 from __future__ import annotations
@@ -12,11 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Numerator and denominator widths for ``ratio``: with these, Spark keeps
-# 12 fractional digits in the quotient (decimal(38,12)).
-_NUM_TYPE = DecimalType(26, 2)
-_DEN_TYPE = DecimalType(24, 2)
-
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -24,25 +19,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _expr(c: Column | str) -> Column:
-    return F.expr(c) if isinstance(c, str) else c
-
-
 def ratio(num: Column | str, den: Column | str, places: int, precision: int = 10) -> Column:
     """``num / den`` rounded half away from zero to ``places``; NULL when ``den`` is 0.
 
-    Both sides must be exact (integers or decimals).  Scale a percentage by
-    multiplying the numerator by 100 before calling.  Strings are SQL
-    expressions (a column name is one); given two strings the whole
-    expression is built in one step.
+    Both are columns or SQL expressions of exact values (integers, or decimals of
+    at most two places).  Scale a percentage by multiplying the numerator by 100.
     """
-    if isinstance(num, str) and isinstance(den, str):
-        return F.expr(
-            f"CAST(round(try_divide(CAST(({num}) AS DECIMAL(26,2)), CAST(({den}) AS DECIMAL(24,2))), "
-            f"{places}) AS DECIMAL({precision},{places}))"
-        )
-    quotient = F.try_divide(_expr(num).cast(_NUM_TYPE), _expr(den).cast(_DEN_TYPE))
-    return F.round(quotient, places).cast(DecimalType(precision, places))
+    # Hundredths as whole numbers; the factors are the same on both sides.
+    n, d = ((side if isinstance(side, Column) else F.expr(side)).cast("decimal(26,2)") * 100 for side in (num, den))
+    n, d = n.cast("decimal(26,0)"), d.cast("decimal(26,0)")
+    scale = F.lit(10**places)
+    rounded = F.call_function("div", 2 * F.abs(n) * scale + F.abs(d), F.nullif(2 * F.abs(d), F.lit(0)))
+    signed = rounded.cast("decimal(20,0)") * (F.sign(n) * F.sign(d)).cast("int")
+    return (signed / scale).cast(DecimalType(precision, places))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

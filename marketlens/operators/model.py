@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
 from marketlens.functions.exprs import days_between, micros_between
@@ -27,14 +27,6 @@ TRANSLATION_PATCH: tuple[tuple[str, str], ...] = (
     ("portateis_cozinha_e_preparadores_de_alimentos", "kitchen_portables_and_food_preparers"),
 )
 
-_TRANSLATION_SCHEMA = StructType(
-    [
-        StructField("product_category_name", StringType(), False),
-        StructField("product_category_name_english", StringType(), False),
-    ]
-)
-
-
 def insert_missing(lookup: DataFrame, patch: DataFrame, key: str, patch_unique: bool = False) -> DataFrame:
     """``lookup`` plus the ``patch`` rows whose ``key`` it lacks; existing rows always win.
 
@@ -54,7 +46,9 @@ def patch_category_translation(
     """The category lookup with the missing translations inserted."""
     spark = translation.sparkSession
     unique = list({name: (name, english) for name, english in reversed(patch)}.values())
-    rows = spark.createDataFrame(unique, _TRANSLATION_SCHEMA)
+    # As literal rows Spark knows how few they are, and can plan the lookup as a broadcast.
+    values = ", ".join("('{}', '{}')".format(*(text.replace("'", "\\'") for text in row)) for row in unique)
+    rows = spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(translation.columns)})")
     return insert_missing(translation, rows, "product_category_name", patch_unique=True)
 
 
@@ -303,6 +297,15 @@ def item_facts(items: DataFrame, satisfaction: DataFrame) -> DataFrame:
     )
 
 
+# The published columns of the order satisfaction view.
+SATISFACTION_COLUMNS = (
+    "order_id", "customer_unique_id", "customer_state", "order_status",
+    "order_purchase_timestamp", "delivery_days", "estimated_days", "delay_days",
+    "delivered_on_time", "in_analysis_window", "item_count", "gmv", "freight",
+    "review_score", "review_creation_date", "review_response_days",
+)
+
+
 class OrderModel:
     """The cleaning views of one snapshot, built lazily and shared by the analyses.
 
@@ -388,5 +391,5 @@ class OrderModel:
             "payments_by_order": self.payments_by_order,
             "orders_clean": self.orders_clean,
             "order_lifecycle": self.order_lifecycle,
-            "order_satisfaction": self.order_satisfaction,
+            "order_satisfaction": self.order_satisfaction.select(*SATISFACTION_COLUMNS),
         }

@@ -82,17 +82,18 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     """Per segment: size, share, mean recency, orders and spend, spend share and mean review.
 
     The mean review is the mean of per-person means (people without reviews
-    skipped); each person's mean is held as an integer count of 1e-9 stars so
-    the sum is exact.
+    skipped).  Thirds and the like are held to 15 places, and the mean to 12
+    before it is rounded, so that a mean that is exactly half a hundredth
+    rounds away from zero.
     """
-    nano = F.round(F.col("avg_review_score") * F.lit(1e9)).cast("long")
+    mean = F.col("avg_review_score").cast("decimal(17,15)")
     per_segment = scores.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("recency_days").alias("__recency"),
         F.sum("order_frequency").alias("__orders"),
         F.sum("total_gmv").alias("__gmv"),
-        F.sum(nano).alias("__nano_sum"),
-        F.count(nano).alias("__nano_n"),
+        F.sum(mean).cast("decimal(30,15)").alias("__review_sum"),
+        F.count(mean).cast("decimal(7,0)").alias("__reviewed"),
     )
     return per_segment.select(
         "segment",
@@ -103,7 +104,7 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
         ratio("__gmv", "customers", 2, 20).alias("avg_lifetime_gmv"),
         F.col("__gmv").cast(SUM_MONEY).alias("segment_total_gmv"),
         ratio("__gmv * 100", "sum(__gmv) OVER ()", 1).alias("segment_share_of_gmv"),
-        ratio("__nano_sum", "__nano_n * 1000000000", 2).alias("avg_review_score"),
+        F.expr("CAST(round(round(__review_sum / __reviewed, 12), 2) AS DECIMAL(10,2))").alias("avg_review_score"),
     ).orderBy(F.col("segment_total_gmv").desc(), "segment")
 
 

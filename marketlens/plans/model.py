@@ -15,13 +15,6 @@ LIFECYCLE_COLUMNS = (
     "total_payment_value", "dominant_payment_type", "max_installments",
 )
 
-SATISFACTION_COLUMNS = (
-    "order_id", "customer_unique_id", "customer_state", "order_status",
-    "order_purchase_timestamp", "delivery_days", "estimated_days", "delay_days",
-    "delivered_on_time", "in_analysis_window", "item_count", "gmv", "freight",
-    "review_score", "review_creation_date", "review_response_days",
-)
-
 
 def products_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: categories with 'unknown' defaults, dimensions and volume."""
@@ -71,7 +64,7 @@ def latest_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     """Per cleaned order: lifecycle columns plus its latest review."""
-    return load_model(spark, folder).order_satisfaction.select(*SATISFACTION_COLUMNS)
+    return load_model(spark, folder).order_satisfaction.select(*ops.SATISFACTION_COLUMNS)
 
 
 def item_facts(spark: SparkSession, folder: str) -> DataFrame:

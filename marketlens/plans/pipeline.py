@@ -15,9 +15,9 @@ result files) are submitted together, ``marketlens.publish.parallelism`` at a
 time (``marketlens.plans.jobs``).
 
 ``run_refresh`` runs the stages so that a run stopped at any point and
-started again ends with the same outputs as one uninterrupted run: each stage
-writes into a fresh attempt folder, marks it complete, and only then moves it
-to its final name, so a partly written stage is never read or left final.
+started again ends with the same outputs as one uninterrupted run: each attempt
+at a stage writes into a folder of its own and marks it complete at the end, and
+only complete folders are read.
 """
 
 from __future__ import annotations
@@ -230,6 +230,9 @@ def publish(model: OrderModel, out_dir: str, parallelism: int | None = None) ->
     lines = model.item_facts.persist(StorageLevel.MEMORY_AND_DISK)
     model.set("item_facts", lines)
     try:
+        # Filled before the writes start together, or each would compute the rows for itself.
+        shared.count()
+        lines.count()
         saved = save_intermediates(model, parallelism)
         writes = {
             name: (lambda df=df, name=name: write_result_csv(df, f"{out_dir}/{name}"))
@@ -250,76 +253,88 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- restartable refresh
 
 
+DONE_MARKER = "_STAGE_COMPLETE"
+STAGE_OUTPUTS = {"load": len(TABLE_NAMES), "clean": 1 + len(VIEW_DESCRIPTIONS), "publish": len(PUBLISHED)}
+
+
 class _Files:
-    """Marker files and folder moves on the output file system (HDFS, object store or local)."""
+    """Marker files and listings on the file system of a folder (HDFS, object store or local)."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self.fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self, path: str) -> bool:
-        return self.fs.exists(self._path(path))
-
     def touch(self, path: str) -> None:
         self.fs.create(self._path(path), True).close()
 
-    def move(self, src: str, dst: str) -> None:
-        self.fs.mkdirs(self._path(dst).getParent())
-        if not self.fs.rename(self._path(src), self._path(dst)):
-            raise RuntimeError(f"could not move {src} to {dst}")
+    def matching(self, pattern: str) -> list[str]:
+        return sorted(str(found.getPath()) for found in self.fs.globStatus(self._path(pattern)) or [])
 
+    def described(self, folder: str) -> list[str]:
+        """Path, size and time of change of every file under a folder."""
+        found, files = [], self.fs.listFiles(self._path(folder), True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+        return sorted(found)
 
-DONE_MARKER = "_STAGE_COMPLETE"
-STAGE_OUTPUTS = {"load": len(TABLE_NAMES), "clean": 1 + len(VIEW_DESCRIPTIONS), "publish": len(PUBLISHED)}
+
+def input_version(spark: SparkSession, folder: str, *settings: object) -> str:
+    """A name for the state of the nine tables' files and for the settings they are used with."""
+    files = _Files(spark, folder)
+    state = [line for name in TABLE_NAMES for line in files.described(table_path(folder, name))]
+    return hashlib.sha256("\n".join([*state, *map(repr, settings)]).encode()).hexdigest()[:16]
 
 
-def run_refresh(spark: SparkSession, folder: str, root: str, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+def completed_stage(spark: SparkSession, root: str, stage: str, version: str = "*") -> str | None:
+    """The folder of a complete attempt at a stage; None if there is none."""
+    markers = _Files(spark, root).matching(f"{root}/{stage}/{version}-*/{DONE_MARKER}")
+    return markers[0].rpartition("/")[0] if markers else None
+
+
+def run_refresh(
+    spark: SparkSession, folder: str, root: str, cfg: AnalysisConfig = DEFAULT_CONFIG, strict: bool = False
+) -> DataFrame:
     """Run load, clean and publish into ``root``, skipping stages completed by an earlier attempt.
 
-    A stage is complete when ``<root>/<stage>/_STAGE_COMPLETE`` exists.  Its
-    outputs are written into ``<root>/_attempts/<stage>-<id>``, the marker is
-    written last, and the folder is then renamed to ``<root>/<stage>``, so
-    readers never see a partial stage.  Later stages read only completed
-    stages.  Returns one row per stage: status ``done`` or ``skipped`` and the
-    number of outputs it leaves.
+    A stage is skipped only if it was completed for the same input files and
+    settings; changed tables or another analysis window are computed anew.  With
+    ``strict`` any broken table rule stops the refresh before it writes.  After
+    it the six cleaning views are registered over the written rows.  Returns one
+    row per stage: status ``done`` or ``skipped`` and the number of outputs it
+    leaves.
     """
-    files = _Files(spark, root)
+    version = input_version(spark, folder, cfg, strict)
     statuses = []
 
-    def run(stage: str, body) -> None:
-        final = f"{root}/{stage}"
-        if files.exists(f"{final}/{DONE_MARKER}"):
-            statuses.append((stage, "skipped", STAGE_OUTPUTS[stage]))
-            return
-        attempt = f"{root}/_attempts/{stage}-{uuid.uuid4().hex}"
+    def run(stage: str, body) -> str:
+        done = completed_stage(spark, root, stage, version)
+        statuses.append((stage, "skipped" if done else "done", STAGE_OUTPUTS[stage]))
+        if done:
+            return done
+        attempt = f"{root}/{stage}/{version}-{uuid.uuid4().hex}"
         body(attempt)
-        files.touch(f"{attempt}/{DONE_MARKER}")
-        files.move(attempt, final)
-        statuses.append((stage, "done", STAGE_OUTPUTS[stage]))
-
-    staging = f"{root}/load"
-    run("load", lambda out: stage_tables(spark, folder, out))
-
-    def staged_model() -> OrderModel:
-        tables = MarketTables.from_folder(spark, staging)
-        return OrderModel(tables, cfg)
+        _Files(spark, root).touch(f"{attempt}/{DONE_MARKER}")
+        return attempt
 
-    run("clean", lambda out: write_clean_stage(staged_model(), out))
+    staging = run("load", lambda out: stage_tables(spark, folder, out, strict))
+    tables = MarketTables.from_folder(spark, staging)
+    clean = run("clean", lambda out: write_clean_stage(OrderModel(tables, cfg), out))
 
-    def publish_stage(out: str) -> None:
-        lookup = spark.read.parquet(table_path(f"{root}/clean", "category_translation"))
-        tables = MarketTables.from_folder(spark, staging).replace(category_translation=lookup)
-        publish(OrderModel(tables, cfg), out)
-
-    run("publish", publish_stage)
+    views = {name: spark.read.parquet(f"{clean}/views/{name}.parquet") for name in VIEW_DESCRIPTIONS}
+    for name, df in views.items():
+        register_view(df, name, VIEW_DESCRIPTIONS[name])
+    model = OrderModel(tables, cfg)
+    model.set("translation", spark.read.parquet(table_path(clean, "category_translation")))
+    for name in ("products_clean", "orders_clean"):
+        model.set(name, views[name])
+    run("publish", lambda out: publish(model, out))
     return spark.createDataFrame(statuses, "stage string, status string, outputs bigint")
 
 
 def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Restartable end-to-end refresh under the output folder, one root per input folder."""
-    key = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return run_refresh(spark, folder, f"{output_root(spark)}/refresh/{key}")
+    """Restartable end-to-end refresh under the output folder."""
+    return run_refresh(spark, folder, f"{output_root(spark)}/refresh")
 
 
 # ---------------------------------------------------------------- statements for checking

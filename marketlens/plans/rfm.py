@@ -40,7 +40,6 @@ def rfm_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rfm_kpis(rfm_segments(spark, folder))
 
 
-_NANO = "CAST(1000000000 AS DOUBLE)"
 
 RFM_CTES = f"""
 rfm_orders AS (SELECT * FROM order_satisfaction WHERE in_analysis_window),
@@ -76,8 +75,8 @@ rfm_scored AS (
 segment_sums AS (
     SELECT segment, count(*) AS customers, sum(recency_days) AS rec, sum(order_frequency) AS ord,
            sum(total_gmv) AS gmv,
-           sum(CAST(round(avg_review_score * {_NANO}) AS BIGINT)) AS nano_sum,
-           count(avg_review_score) AS nano_n
+           sum(CAST(round(avg_review_score * 1e15) AS HUGEINT)) AS review_sum,
+           count(avg_review_score) * 1000 AS reviewed
     FROM rfm_scored GROUP BY 1
 ),
 segment_totals AS (
@@ -91,7 +90,9 @@ rfm_segments AS (
            {r(c('gmv'), 'customers * 100', 2, 20)} AS avg_lifetime_gmv,
            CAST(gmv AS DECIMAL(20,2)) AS segment_total_gmv,
            {r('100 * ' + c('gmv'), c('all_gmv'), 1)} AS segment_share_of_gmv,
-           {r('nano_sum', 'nano_n * 1000000000', 2)} AS avg_review_score
+           -- Of the mean in units of 1e-12, the nearest hundredth.
+           CAST(((2 * review_sum + reviewed) // (2 * reviewed) + 5000000000) // 10000000000 * 0.01 AS DECIMAL(10,2))
+               AS avg_review_score
     FROM segment_totals
 )"""
 

@@ -27,13 +27,17 @@ def register_view(df: DataFrame, name: str, description: str) -> None:
 
 
 def save_table(df: DataFrame, name: str, description: str | None = None) -> DataFrame:
-    """Save ``df`` as managed table ``name`` (replacing an earlier copy) and return the saved table.
+    """Save ``df`` as table ``name`` (replacing an earlier copy) and return the saved table.
+
+    The rows lie in a folder of their own under the output folder, so that a
+    new session, whose catalog doesn't know the table yet, can replace it too.
 
     Reading the saved table back cuts the lineage, so later steps reuse the
     stored rows instead of recomputing them.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    path = f"{output_root(spark)}/tables/{name}"
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     if description:
         comment = description.replace("'", "''")
         spark.sql(f"ALTER TABLE `{name}` SET TBLPROPERTIES ('comment' = '{comment}')")

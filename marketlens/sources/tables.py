@@ -22,9 +22,14 @@ def read_table(spark: SparkSession, folder: str, name: str, typed: bool = True)
     """Read table ``name`` from ``folder``; impose its declared schema when ``typed``."""
     reader = spark.read
     spec = TABLES.get(name)
+    path = table_path(folder, name)
     if typed and spec is not None:
-        reader = reader.schema(spec.schema)
-    return reader.parquet(table_path(folder, name))
+        # Under an imposed schema an absent column would be read as NULLs.
+        missing = set(spec.schema.fieldNames()) - set(reader.parquet(path).columns)
+        if missing:
+            raise ValueError(f"table {name} lacks the columns {sorted(missing)}")
+        reader = spark.read.schema(spec.schema)
+    return reader.parquet(path)
 
 
 class MarketTables:

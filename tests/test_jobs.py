@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketlens.config import DEFAULT_CONFIG
+from marketlens.operators.model import SATISFACTION_COLUMNS
+from marketlens.operators.quality import ValidationError
 from marketlens.plans import jobs, pipeline, reports
 from marketlens.plans.common import load_model
+from marketlens.sources.catalog import save_table
+from marketlens.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -50,8 +58,8 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
     monkeypatch.setattr(pipeline, "publish", stopped)
     with pytest.raises(KeyboardInterrupt):
         pipeline.run_refresh(spark, small, root)
-    assert os.path.exists(os.path.join(root, "load", pipeline.DONE_MARKER))
-    assert not os.path.exists(os.path.join(root, "publish"))
+    assert pipeline.completed_stage(spark, root, "load")
+    assert not pipeline.completed_stage(spark, root, "publish")
 
     monkeypatch.setattr(pipeline, "publish", real_publish)
     statuses = {r.stage: (r.status, r.outputs) for r in pipeline.run_refresh(spark, small, root).collect()}
@@ -59,11 +67,46 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
 
     clean_root = os.path.join(scratch_dir, "uninterrupted")
     pipeline.run_refresh(spark, small, clean_root)
-    assert _files(os.path.join(root, "publish")) == _files(os.path.join(clean_root, "publish"))
+    published = [pipeline.completed_stage(spark, r, "publish").removeprefix("file:") for r in (root, clean_root)]
+    assert _files(published[0]) == _files(published[1]) != {}
+    assert spark.table("order_satisfaction").columns == list(SATISFACTION_COLUMNS)
     again = {r.stage: r.status for r in pipeline.run_refresh(spark, small, root).collect()}
     assert set(again.values()) == {"skipped"}
 
 
+def test_refresh_notices_changed_tables_and_settings(spark, small, scratch_dir):
+    folder, root = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "refresh")
+    shutil.copytree(small, folder)
+    pipeline.run_refresh(spark, folder, root)
+    narrow = dataclasses.replace(DEFAULT_CONFIG, risk_limit=1)
+    assert {r.status for r in pipeline.run_refresh(spark, folder, root, narrow).collect()} == {"done"}
+    shutil.copy(os.path.join(data_root(), "sf0.01", "market_orders.parquet"), folder)
+    assert {r.status for r in pipeline.run_refresh(spark, folder, root).collect()} == {"done"}
+
+
+def test_strict_refresh_writes_nothing_from_tables_that_break_their_rules(spark, small, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    shutil.copytree(small, folder, ignore=shutil.ignore_patterns("order_reviews*"))
+    reviews = spark.read.parquet(os.path.join(small, "order_reviews.parquet")).withColumn("review_score", F.lit(9))
+    reviews.write.parquet(os.path.join(folder, "order_reviews.parquet"))
+    with pytest.raises(ValidationError):
+        pipeline.run_refresh(spark, folder, os.path.join(scratch_dir, "strict"), strict=True)
+    assert not os.path.exists(os.path.join(scratch_dir, "strict"))
+
+
+def test_a_new_session_replaces_a_saved_table(spark):
+    save_table(spark.range(3), "replaced_table")
+    spark.sql("DROP TABLE replaced_table")  # the folder stays, as it does for a catalog that has forgotten the table
+    assert save_table(spark.range(5), "replaced_table").count() == 5
+
+
+def test_a_missing_column_stops_the_load(spark, small, scratch_dir):
+    customers = spark.read.parquet(os.path.join(small, "customers.parquet"))
+    customers.drop("customer_city").write.parquet(os.path.join(scratch_dir, "customers.parquet"))
+    with pytest.raises(ValueError, match="customer_city"):
+        read_table(spark, scratch_dir, "customers")
+
+
 def test_export_lines_match_trend(spark, small, scratch_dir):
     lines = reports.export_monthly_trend(load_model(spark, small), scratch_dir).collect()
     assert [r.line_no for r in lines] == list(range(1, len(lines) + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -48,4 +49,5 @@ def test_people_are_ranked_without_a_global_window(spark, folder):
 
 def test_scan_reads_only_needed_columns(spark, folder):
     text = plan_text(trend.monthly_order_volume(spark, folder))
-    assert "ReadSchema: struct<order_id:string" in text or "order_purchase_timestamp" in text
+    assert "order_purchase_timestamp" in text
+    assert not {"customer_unique_id", "order_estimated_delivery_date"} & set(re.findall(r"\w+", text.partition("ReadSchema")[2]))
