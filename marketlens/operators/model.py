@@ -1,9 +1,8 @@
 """The clean order-level model: lookups, rollups and per-order facts.
 
 Everything here is a pure function from DataFrames to a DataFrame.  Raw
-tables may carry exact repeated rows; each builder removes them on the key the
-data promises (rows equal in that key are copies), which also leaves the
-result hash-partitioned on the key for the joins that follow.  Rollups are
+tables may carry exact repeated rows; builders remove them by grouping on every
+column.  Rollups are
 aggregates before they are joined, so every join below is one-to-one or
 many-to-one and Spark can combine partial aggregates map-side, which keeps a
 hot key from landing whole in one task.
