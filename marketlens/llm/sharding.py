@@ -40,7 +40,9 @@ def assign_shards(rows: DataFrame, size: str, order: Sequence[Column], shards: i
     total = rows.agg(F.sum(F.col(size).cast("decimal(38,0)")).alias("__all"))
     # Twice the distances, so that the middle of a row is a whole number.
     middle = 2 * F.col("__end") - F.col("__size")
-    sharded = placed.join(F.broadcast(total)).withColumn("shard", F.floor(middle * shards / (2 * F.col("__all"))).cast("int"))
+    # Divided in whole numbers: a rounded quotient would put a small last row past the last shard.
+    shard = F.call_function("div", middle * shards, 2 * F.col("__all")).cast("int")
+    sharded = placed.join(F.broadcast(total)).withColumn("shard", shard)
     # One row for each shard.
     starts = sharded.groupBy("shard").agg(F.min("__place").alias("__first"))
     slotted = sharded.join(F.broadcast(starts), "shard").withColumn("slot", F.col("__place") - F.col("__first"))
