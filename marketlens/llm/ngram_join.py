@@ -26,7 +26,6 @@ as its one shingle; NULL and empty texts have no shingles and no links.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,7 +49,7 @@ SIGNATURE_BITS = 1024
 # Bits of the filter that tells which documents the comparison needs.
 FILTER_BITS = 1 << 20
 STAR_ROUNDS = 2
-# Texts are hashed in parts of at most this many bytes.
+# Texts are hashed in parts of this many bytes.
 PART_BYTES = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,7 +62,6 @@ def _mix(values: np.ndarray) -> np.ndarray:
 # A random-looking value for every byte, and 0 for those that separate words.
 _VALUES = _mix(_mix(np.arange(1, 257, dtype=np.uint64)))
 _VALUES[list(b" \t\n\r\x0b\x0c")] = 0
-_SPACE = re.compile(rb"[ \t-\r]")
 
 
 @lru_cache(maxsize=1)
@@ -74,25 +72,25 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the words of a text, in order."""
+    """64-bit hashes of the words of a text, in order; a word has the same hash wherever it stands."""
     powers, inverses = _powers()
-    found, start = [], 0
-    while start < len(text):
-        end = start + PART_BYTES
-        if end < len(text):  # parts end at white space, unless a word is longer than a part
-            space = text.rfind(b" ", start, end)
-            end = space if space > start else (gap.start() if (gap := _SPACE.search(text, end)) else len(text))
-        signs = np.frombuffer(text[start:end], np.uint8)
-        if len(signs) > PART_BYTES:
-            found += [np.array([int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little")], np.uint64) for w in text[start:end].split()]
-        else:
-            values = _VALUES.take(signs)
-            in_word = values != 0
-            starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
-            starts = np.concatenate([[0], starts]) if in_word[0] else starts
-            if len(starts):
-                found.append(np.add.reduceat(values * powers[: len(signs)], starts) * inverses.take(starts))
-        start = end
+    # ``begun`` counts the bytes so far of a word that the next part may go on with.
+    found, begun = [], 0
+    for start in range(0, len(text), PART_BYTES):
+        values = _VALUES.take(np.frombuffer(text[start : start + PART_BYTES], np.uint8))
+        in_word = values != 0
+        starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
+        starts = np.concatenate([[0], starts]) if in_word[0] else starts
+        if not len(starts):
+            begun = 0
+            continue
+        hashes = np.add.reduceat(values * powers[: len(values)], starts) * inverses.take(starts)
+        if begun and in_word[0]:
+            found[-1][-1:] += hashes[:1] * np.uint64(pow(int(_FACTOR), begun, 1 << 64))
+            hashes = hashes[1:]
+        if len(hashes):
+            found.append(hashes)
+        begun = (0 if starts[-1] else begun) + len(values) - int(starts[-1]) if in_word[-1] else 0
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
