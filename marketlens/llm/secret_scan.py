@@ -9,8 +9,8 @@ window is held against the limit of its character class.  Strings on the allow
 list (UUIDs, words and numbers joined by separators, placeholders) are let pass.
 
 Everything runs as SQL expressions.  Defined results: NULL text holds nothing;
-positions count code points, the end exclusive; a string that a fixed form covers
-is not reported again for its entropy.
+positions count code points, the end exclusive; a string that one fixed form covers
+from end to end is not reported again for its entropy.
 """
 
 from __future__ import annotations
@@ -108,12 +108,12 @@ def secret_spans(text: Column) -> Column:
 
 
 def with_secrets(docs: DataFrame, spans_col: str = "secrets") -> DataFrame:
-    """``docs`` with the secrets of ``text``; spans of high entropy inside a fixed form are left out."""
+    """``docs`` with the secrets of ``text``; spans of high entropy that lie wholly inside a fixed form are left out."""
     spans = F.col(spans_col)
 
     def is_new(span: Column) -> Column:
         return (span["kind"] != ENTROPY) | ~F.exists(
-            spans, lambda other: (other["kind"] != ENTROPY) & (other["start"] < span["end"]) & (other["end"] > span["start"])
+            spans, lambda other: (other["kind"] != ENTROPY) & (other["start"] <= span["start"]) & (other["end"] >= span["end"])
         )
 
     return docs.withColumn(spans_col, secret_spans(F.col("text"))).withColumn(spans_col, F.filter(spans, is_new))
