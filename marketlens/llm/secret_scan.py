@@ -5,8 +5,10 @@ cloud access keys, and long hexadecimal strings.  The fourth is any long string
 of characters that secrets are made of whose entropy is too high for a word or a
 name: a window slides over it, the counts of its characters are updated by the
 one that enters and the one that leaves, and the highest Shannon entropy of any
-window is held against the limit of its character class.  Strings on the allow
-list (UUIDs, words and numbers joined by separators, placeholders) are let pass.
+window is held against the limit of its character class.  Letters and digits that
+stand together for a whole window are also judged by themselves, so that a name in
+front of a key does not change the key's class.  Strings on the allow list (UUIDs,
+words and numbers joined by separators, placeholders) are let pass.
 
 Everything runs as SQL expressions.  Defined results: NULL text holds nothing;
 positions count code points, the end exclusive; a string that one fixed form covers
@@ -29,8 +31,16 @@ ENTROPY = "entropy"
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
-# Highest entropy in bits that a window of each character class may have.
-HEX_LIMIT, OTHER_LIMIT = 3.0, 3.8
+# Highest entropy in bits that a window of each character class may have; the first class that fits counts.
+# Fewer characters to choose from repeat more often, so that random keys of a small class have less entropy.
+LIMITS = {
+    r"^(?i)[0-9a-f-]+$": 2.8,
+    r"^([A-Z2-7]+|[a-z2-7]+)=*$": 3.2,
+    r"^([A-Z0-9]+|[a-z0-9]+)$": 3.3,
+    r"^[A-Za-z0-9+]+=*$": 3.5,
+}
+# For strings with separators, which names and paths have too.
+OTHER_LIMIT = 3.8
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^[+/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[+/_=-]*$",
@@ -94,9 +104,13 @@ def highest_entropy(string: Column) -> Column:
 
 
 def _is_random(string: Column) -> Column:
+    def above_limit(part: Column) -> Column:
+        limit = reduce(lambda other, item: F.when(part.rlike(item[0]), item[1]).otherwise(other), reversed(LIMITS.items()), F.lit(OTHER_LIMIT))
+        return part.rlike("[0-9]") & part.rlike("[A-Za-z]") & (highest_entropy(part) > limit)
+
     allowed = reduce(lambda a, b: a | b, [string.rlike(pattern) for pattern in ALLOWED])
-    limit = F.when(string.rlike("^(?i)[0-9a-f-]+$"), HEX_LIMIT).otherwise(OTHER_LIMIT)
-    return string.rlike("[0-9]") & string.rlike("[A-Za-z]") & ~allowed & (highest_entropy(string) > limit)
+    runs = F.regexp_extract_all(string, F.lit(f"[A-Za-z0-9]{{{WINDOW},}}"), F.lit(0))
+    return ~allowed & F.exists(F.array_distinct(F.concat(F.array(string), runs)), above_limit)
 
 
 def secret_spans(text: Column) -> Column:
