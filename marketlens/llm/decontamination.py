@@ -7,10 +7,13 @@ one pass, and the text around each hit is compared with the whole item by Myers'
 bit-parallel edit distance.
 
 Items and texts are compared in lower case with every run of other signs than
-letters and digits as one space.  Defined results: NULL and empty texts match
-nothing; items of under ``MIN_ITEM_WORDS`` words are too common to prove anything
-and are left out; equal items under different ids all match; an empty benchmark
-matches nothing.  The benchmark goes to the executors in blocks of bounded size.
+letters and digits as one space.  Every item with a letter or digit is searched for.
+One that is too short for an edit must stand in the text exactly and as whole words;
+in scripts that put no spaces between words, a word may end after any character.
+
+Defined results: NULL and empty texts match nothing; equal items under different ids
+all match; an empty benchmark matches nothing.  The benchmark goes to the executors in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -28,17 +31,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHARS_PER_EDIT = 12
-MIN_ITEM_WORDS = 5
 # Characters of benchmark text that are searched for in one pass over the documents.
 BLOCK_CHARS = 20_000_000
 
 _OTHER_SIGNS = regex.compile(r"[^\p{L}\p{N}]+")
+# The same signs of ASCII; a table is faster than the expression.
+_OTHER_ASCII = {at: " " for at in range(128) if not chr(at).isalnum()}
+# Space, and letters of scripts that are written without it.
+_WORD_END = regex.compile(r"[ \p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
 MATCHES = "array<struct<item_id:bigint,distance:int>>"
 
 
 def plain(text: str | None) -> str:
     """A text in lower case, its words joined by single spaces."""
-    return _OTHER_SIGNS.sub(" ", (text or "").lower()).strip()
+    text = (text or "").lower()
+    text = text.translate(_OTHER_ASCII) if text.isascii() else _OTHER_SIGNS.sub(" ", text)
+    return " ".join(text.split())
+
+
+def between_words(text: str, at: int) -> bool:
+    """Whether a word of a plain text may end, and another begin, before position ``at``."""
+    return at in (0, len(text)) or _WORD_END.search(text, at - 1, at + 1) is not None
 
 
 class EditPattern:
@@ -115,6 +128,10 @@ class BenchmarkIndex:
         for number, places in starts.items():
             item_id, item = self.items[number]
             edits = len(item) // CHARS_PER_EDIT
+            if not edits:  # the item is its only piece, so it stands at every place found
+                if any(between_words(text, start) and between_words(text, start + len(item)) for start in places):
+                    found.append((item_id, 0))
+                continue
             best = self._least_distance(text, number, sorted(places), edits)
             if best <= edits:
                 found.append((item_id, best))
@@ -158,8 +175,8 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, matches_col: s
     found = [F.array().cast(MATCHES)]
     for block in benchmark_blocks(benchmark):
         items = {(row.item_id, plain(row.text)) for row in block.collect()}
-        long_enough = [(item_id, text) for item_id, text in items if text.count(" ") + 1 >= MIN_ITEM_WORDS]
-        found.append(_matches(F.col("text"), docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(long_enough))))
+        with_text = [(item_id, text) for item_id, text in items if text]
+        found.append(_matches(F.col("text"), docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(with_text))))
     return docs.withColumn(matches_col, F.concat(*found))
 
 
