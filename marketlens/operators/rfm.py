@@ -86,14 +86,16 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
     before it is rounded, so that a mean that is exactly half a hundredth
     rounds away from zero.
     """
-    mean = F.col("avg_review_score").cast("decimal(17,15)")
+    # Whole numbers of the 15th place, so that neither sum nor count needs a narrow type.
+    mean = (F.col("avg_review_score").cast("decimal(17,15)") * F.lit(10**15)).cast("decimal(17,0)")
+    mean_to_12 = "(2 * __review_sum + if(__review_sum < 0, -1000, 1000) * __reviewed) div nullif(2000 * __reviewed, 0)"
     per_segment = scores.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("recency_days").alias("__recency"),
         F.sum("order_frequency").alias("__orders"),
         F.sum("total_gmv").alias("__gmv"),
-        F.sum(mean).cast("decimal(30,15)").alias("__review_sum"),
-        F.count(mean).cast("decimal(7,0)").alias("__reviewed"),
+        F.sum(mean).alias("__review_sum"),
+        F.count(mean).alias("__reviewed"),
     )
     return per_segment.select(
         "segment",
@@ -104,7 +106,7 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
         ratio("__gmv", "customers", 2, 20).alias("avg_lifetime_gmv"),
         F.col("__gmv").cast(SUM_MONEY).alias("segment_total_gmv"),
         ratio("__gmv * 100", "sum(__gmv) OVER ()", 1).alias("segment_share_of_gmv"),
-        F.expr("CAST(round(round(__review_sum / __reviewed, 12), 2) AS DECIMAL(10,2))").alias("avg_review_score"),
+        ratio(mean_to_12, F.lit(10**12), 2).alias("avg_review_score"),
     ).orderBy(F.col("segment_total_gmv").desc(), "segment")
 
 

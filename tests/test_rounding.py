@@ -20,3 +20,11 @@ def test_a_mean_review_of_exactly_half_a_hundredth_rounds_up(spark):
     people = [("Loyal", 1, 1, Decimal(1), 4.0)] * 197 + [("Loyal", 1, 1, Decimal(1), 13 / 3)] * 3
     schema = "segment string, recency_days int, order_frequency int, total_gmv decimal(20,2), avg_review_score double"
     assert rfm_segments(spark.createDataFrame(people, schema)).first().avg_review_score == Decimal("4.01")
+
+
+def test_a_segment_may_have_more_than_ten_million_people(spark):
+    people = spark.range(10_000_001).selectExpr(
+        "'Loyal' AS segment", "1 AS recency_days", "1 AS order_frequency", "CAST(1 AS DECIMAL(20,2)) AS total_gmv", "13 / 3D AS avg_review_score"
+    )
+    found = rfm_segments(people).first()
+    assert (found.customers, found.avg_review_score) == (10_000_001, Decimal("4.33"))
