@@ -86,26 +86,29 @@ def _fields(head: bytes) -> dict[str, str]:
 def whole_records(parts: Iterable[tuple[str, bytes]]) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of each record, from the parts between ``MAGIC`` of one file after another.
 
-    A payload may contain ``MAGIC`` itself; its parts are put together again by
-    the length that the record states.
+    A header, for example its address, or a payload may contain ``MAGIC`` itself.
+    The parts of a header are put together again up to the blank line that ends
+    it, and those of a payload by the length that the record states.
     """
-    name, held, missing, fields, start = None, [], 0, {}, 0
+    name, held, fields, start, missing = None, [], None, 0, 0
     for file, part in parts:
         if file != name:
-            if missing > 0:
+            if held:
                 break
             name = file  # what stands before the first record is not one
             continue
-        if missing > 0:
-            held += [MAGIC.encode(), part]
+        held += [MAGIC.encode(), part] if held else [part]
+        if fields is not None:
             missing -= len(MAGIC) + len(part)
-        else:
-            head, _, _ = part.partition(b"\r\n\r\n")
-            fields, start, held = _fields(head), len(head) + 4, [part]
-            missing = start + int(fields.get("content-length", 0)) - len(part)
-        if missing <= 0:
+        elif b"\r\n\r\n" in part:
+            record = b"".join(held)
+            head, _, _ = record.partition(b"\r\n\r\n")
+            fields, start, held = _fields(head), len(head) + 4, [record]
+            missing = start + int(fields.get("content-length", 0)) - len(record)
+        if fields is not None and missing <= 0:
             yield fields, b"".join(held)[start : start + int(fields.get("content-length", 0))]
-    if missing > 0:
+            held, fields = [], None
+    if held:
         raise ValueError(f"{name} ends within a record")
 
 
