@@ -10,7 +10,9 @@ import corpus_pipeline
 from marketlens.llm import (
     bpe,
     decontamination,
+    fill_in_middle,
     html_text,
+    importance,
     license_scan,
     ngram_join,
     quality,
@@ -31,6 +33,8 @@ PER_ROW = [
     license_scan.document_licenses,
     warc.archived_pages,
     bpe.bpe_round_trip,
+    fill_in_middle.rearranged_documents,
+    importance.documents_like_benchmark,
 ]
 ALL = [*PER_ROW, decontamination.contaminated_documents, corpus_pipeline.run]
 
