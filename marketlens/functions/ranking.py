@@ -132,3 +132,32 @@ def add_ntile(
     return ranked.withColumn(
         tile_col, ntile_of_rank(F.col("__tile_rank"), F.col("__tile_total"), tiles)
     ).drop("__tile_rank", "__tile_total")
+
+
+def tile_of_value(df: DataFrame, value: str, ties: Sequence[str], tiles: int, tile_col: str) -> DataFrame:
+    """Add ``tile_col`` = ``ntile(tiles)`` over (``value``, ``ties``), for a value with few distinct ones, like a day.
+
+    Counting the rows of each distinct value tells in which value each tile ends;
+    only the rows of those values are sorted, to find the last row of each tile.
+    All others are compared with these few rows, and neither moved nor stored.
+    ``value`` is not NULL.  ``df`` is read three times, so it should be cheap to read.
+    """
+    everything = Window.partitionBy()
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    ends = counts.withColumn("end", F.sum("n").over(Window.orderBy(value))).withColumn("total", F.sum("n").over(everything))
+    last = F.expr(f"tile * (total div {tiles}) + least(tile, total % {tiles})")
+    limits = ends.withColumn("tile", F.explode(F.sequence(F.lit(1), F.lit(tiles - 1)))).withColumn("last", last)
+    limits = limits.where("end - n < last AND last <= end").orderBy("tile").collect()
+
+    # Tiles end in few values; the place of each tile's last row among the rows of those values.
+    rows_of = {limit[value]: limit["n"] for limit in limits}
+    places = [limit["last"] - limit["end"] + sum(n for v, n in rows_of.items() if v <= limit[value]) for limit in limits]
+    tile = F.lit(1)
+    if places:
+        tied = df.where(F.col(value).isin(list(rows_of))).select(value, *ties)
+        ranked = add_rank(tied, [F.col(value), *map(F.col, ties)], "__place")
+        last_rows = {row["__place"]: row for row in ranked.where(F.col("__place").isin(places)).collect()}
+        for row in map(last_rows.get, places):
+            behind = F.struct(*ties) > F.struct(*[F.lit(row[name]) for name in ties])
+            tile += ((F.col(value) > F.lit(row[value])) | ((F.col(value) == F.lit(row[value])) & behind)).cast("int")
+    return df.withColumn(tile_col, tile)

@@ -93,7 +93,7 @@ def delivery_by_state(satisfaction: DataFrame) -> DataFrame:
         ratio("__on_time * 100", "delivered_orders", 1).alias("on_time_pct"),
         ratio("__score_sum", "__score_n", 2).alias("avg_review_score"),
         ratio("delivered_orders * 100", "sum(delivered_orders) OVER ()", 2).alias("pct_of_orders"),
-    ).orderBy(F.col("delivered_orders").desc(), "customer_state")
+    ).orderBy(F.col("delivered_orders").desc(), F.col("customer_state").asc_nulls_last())
 
 
 def on_time_rate(clean_orders: DataFrame) -> DataFrame:
@@ -126,4 +126,4 @@ def state_delivery_bands(states: DataFrame) -> DataFrame:
         "avg_delivery_days",
         "on_time_pct",
         F.when(pct >= 90, "good").when(pct >= 80, "fair").otherwise("poor").alias("band"),
-    ).orderBy("avg_delivery_days", "customer_state")
+    ).orderBy("avg_delivery_days", F.col("customer_state").asc_nulls_last())

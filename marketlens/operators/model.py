@@ -309,13 +309,14 @@ class OrderModel:
     """The cleaning views of one snapshot, built lazily and shared by the analyses.
 
     Each property is a DataFrame defined once, so an application that persists
-    one of them (``persist_satisfaction``) reuses it in every analysis.
+    one of them (``with_views``) reuses it in every analysis.
     """
 
-    def __init__(self, tables, cfg: AnalysisConfig = DEFAULT_CONFIG):
+    def __init__(self, tables, cfg: AnalysisConfig = DEFAULT_CONFIG, views: dict[str, DataFrame] | None = None):
         self.tables = tables
         self.cfg = cfg
-        self._cache: dict[str, DataFrame] = {}
+        self._given = dict(views or {})
+        self._cache = dict(self._given)
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
@@ -378,9 +379,9 @@ class OrderModel:
     def item_facts(self) -> DataFrame:
         return self._get("item_facts", lambda: item_facts(self.tables.order_items, self.order_satisfaction))
 
-    def set(self, name: str, df: DataFrame) -> None:
-        """Replace a view, e.g. with a persisted or saved copy."""
-        self._cache[name] = df
+    def with_views(self, **views: DataFrame) -> OrderModel:
+        """A model in which some views are replaced, e.g. by a persisted or saved copy, and the others built on them."""
+        return OrderModel(self.tables, self.cfg, self._given | views)
 
     def views(self) -> dict[str, DataFrame]:
         """The six named cleaning views."""

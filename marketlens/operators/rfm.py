@@ -1,7 +1,7 @@
 """RFM (recency, frequency, monetary) scoring and segmentation of people.
 
-People are many, so the quintile scores use the parallel exact ranking of
-``marketlens.functions.ranking`` instead of a global window.  Recency is
+People are many, so the quintile scores use the parallel exact ranking and the
+tile limits of ``marketlens.functions.ranking`` instead of a global window.  Recency is
 measured against the latest in-window purchase of anyone, a scalar subquery.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.exprs import ratio, short_id, whole_days_between
-from marketlens.functions.ranking import add_ntile
+from marketlens.functions.ranking import add_ntile, tile_of_value
 from marketlens.operators.model import SUM_MONEY
 
 BASE_COLUMNS = (
@@ -66,11 +66,12 @@ def rfm_scores(base: DataFrame, tiles: int = 5) -> DataFrame:
 
     r_score = tiles + 1 - tile of recency ascending; m_score = tile of GMV
     ascending; ties broken by the person id.  Extra columns of ``base`` are kept.
+    People are sorted and stored once, by value; the limits of the recency tiles
+    come from the number of people per day.
     """
-    person = F.col("customer_unique_id")
-    by_recency = add_ntile(base, [F.col("recency_days"), person], tiles, "__r_tile")
-    by_value = add_ntile(by_recency, [F.col("total_gmv"), person], tiles, "m_score")
-    scored = by_value.withColumn("r_score", (F.lit(tiles + 1) - F.col("__r_tile")).cast("int")).drop("__r_tile")
+    by_value = add_ntile(base, [F.col("total_gmv"), F.col("customer_unique_id")], tiles, "m_score")
+    by_recency = tile_of_value(by_value, "recency_days", ["customer_unique_id"], tiles, "__r_tile")
+    scored = by_recency.withColumn("r_score", (F.lit(tiles + 1) - F.col("__r_tile")).cast("int")).drop("__r_tile")
     scored = scored.withColumn("has_repeated", (F.col("order_frequency") > 1).cast("int"))
     return scored.withColumn(
         "segment",

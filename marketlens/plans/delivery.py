@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.exprs import sql_cents as cents
 from marketlens.functions.exprs import sql_ratio as r
 from marketlens.operators import delivery as ops
+from marketlens.operators import lanes
 from marketlens.plans.common import load_model, with_model
+from marketlens.sources.catalog import output_root
+from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.versions import new_version
+from marketlens.streaming import ontime
 
 
 def review_by_ontime(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +45,22 @@ def state_delivery_bands(spark: SparkSession, folder: str) -> DataFrame:
     return ops.state_delivery_bands(delivery_by_state(spark, folder))
 
 
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller state and buyer state: distance, freight and delivery time of the lines shipped."""
+    model = load_model(spark, folder)
+    tables = model.tables
+    return lanes.shipping_lanes(tables.order_items, model.orders_clean, tables.customers, tables.sellers, model.geolocation_centroids)
+
+
+def ontime_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly on-time rates per buyer state against the target, from the orders read as a stream."""
+    out = new_version(f"{output_root(spark)}/ontime_monitor")
+    # As a pattern, the path may also name a single file.
+    orders = table_path(folder, "market_orders")[:-1] + "[t]"
+    ontime.start_monitor(spark, orders, read_table(spark, folder, "customers"), out).awaitTermination()
+    return ontime.current_rates(spark, out)
+
+
 DELIVERY_CTES = f"""
 reviewed AS (
     SELECT * FROM order_satisfaction
@@ -120,3 +142,46 @@ SELECT customer_state, avg_delivery_days, on_time_pct,
        CASE WHEN on_time_pct >= 90 THEN 'good' WHEN on_time_pct >= 80 THEN 'fair' ELSE 'poor' END AS band
 FROM delivery_by_state ORDER BY avg_delivery_days, customer_state"""
 )
+
+
+# Delivered orders of all dates per week and buyer state, with the share delivered by the promised instant.
+ONTIME_MONITOR_SQL = with_model(
+    f"""
+weekly AS (
+    SELECT purchase_week, customer_state, count(*) AS delivered_orders,
+           count(*) FILTER (WHERE delivered_on_time) AS on_time_orders
+    FROM orders_clean WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, {r('100 * on_time_orders', 'delivered_orders', 1)} AS on_time_pct,
+       100 * on_time_orders >= 95 * delivered_orders AS meets_target
+FROM weekly"""
+)
+
+# Distances by the spherical law of haversines, line by line.
+SHIPPING_LANES_SQL = with_model(
+    f"""
+places AS (
+    SELECT geolocation_zip_code_prefix AS zip, radians(avg(CAST(geolocation_lat AS DOUBLE))) AS lat,
+           radians(avg(CAST(geolocation_lng AS DOUBLE))) AS lng
+    FROM geolocation WHERE geolocation_zip_code_prefix IS NOT NULL GROUP BY 1
+),
+lines AS (
+    SELECT s.seller_state, o.customer_state, i.price, i.freight_value,
+           epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp) AS us,
+           2 * 6371 * asin(sqrt(pow(sin((b.lat - a.lat) / 2), 2)
+               + cos(a.lat) * cos(b.lat) * pow(sin((b.lng - a.lng) / 2), 2))) AS km
+    FROM order_items i
+    JOIN orders_clean o ON i.order_id = o.order_id
+    JOIN customers c ON o.customer_id = c.customer_id
+    JOIN sellers s ON i.seller_id = s.seller_id
+    LEFT JOIN places a ON s.seller_zip_code_prefix = a.zip
+    LEFT JOIN places b ON c.customer_zip_code_prefix = b.zip
+    WHERE o.in_analysis_window AND o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+)
+SELECT seller_state, customer_state, count(*) AS items, avg(km) AS avg_distance_km,
+       {r(cents('sum(freight_value)'), '100 * count(*)', 2, 20)} AS avg_freight_brl,
+       {r('100 * ' + cents('sum(freight_value)'), cents('sum(price)'), 1, 20)} AS freight_pct_of_gmv,
+       {r('sum(us)', 'count(*) * 86400000000', 1)} AS avg_delivery_days
+FROM lines GROUP BY ALL"""
+)

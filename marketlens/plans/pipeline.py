@@ -16,14 +16,18 @@ time (``marketlens.plans.jobs``).
 
 ``run_refresh`` runs the stages so that a run stopped at any point and
 started again ends with the same outputs as one uninterrupted run: each attempt
-at a stage writes into a folder of its own and marks it complete at the end, and
-only complete folders are read.
+at a stage writes a new version of its outputs and marks it complete at the end
+(``marketlens.sources.versions``), and only complete versions are read.
+``refresh_from_files`` starts from raw CSV files, and ``strict_refresh`` replaces
+nothing unless every table keeps its rules.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -43,8 +47,9 @@ from marketlens.plans.reports import (
 )
 from marketlens.schemas import TABLE_NAMES, TABLES, VIEW_DESCRIPTIONS
 from marketlens.sources.catalog import output_root, register_view, row_count, save_table
-from marketlens.sources.results import write_result_csv
-from marketlens.sources.tables import MarketTables, table_path
+from marketlens.sources.results import result_lines, write_result_csv
+from marketlens.sources.tables import MarketTables, csv_path, table_path
+from marketlens.sources.versions import Files, latest_version, mark_complete, new_version
 
 PUBLISHED = (
     "category_revenue",
@@ -69,7 +74,7 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [quality.load_summary(df, n) for n, df in tables.items()])
 
 
-def stage_tables(spark: SparkSession, folder: str, staging: str, strict: bool = False) -> DataFrame:
+def stage_tables(tables: MarketTables, staging: str, strict: bool = False) -> DataFrame:
     """Typed read of the nine raw tables, validation, and a staging copy of each.
 
     With ``strict`` any rule violation raises before a staging table is
@@ -77,14 +82,14 @@ def stage_tables(spark: SparkSession, folder: str, staging: str, strict: bool =
     staged tables are written to ``<staging>/_column_statistics``.  Returns the
     per-table report computed over the staged copies.
     """
-    tables = MarketTables.from_folder(spark, folder).by_name()
+    spark, frames = tables.spark, tables.by_name()
     if strict:
-        quality.raise_on_violations(quality.validate_tables(tables))
+        quality.raise_on_violations(quality.validate_tables(frames))
     run_together(
         spark,
         {
             name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(table_path(staging, name)))
-            for name, df in tables.items()
+            for name, df in frames.items()
         },
         publish_parallelism(spark),
     )
@@ -94,8 +99,11 @@ def stage_tables(spark: SparkSession, folder: str, staging: str, strict: bool =
 
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load, validate and stage the nine raw tables under the output folder."""
-    return stage_tables(spark, folder, f"{output_root(spark)}/staging")
+    """Load, validate and stage the nine raw tables as the current version under the output folder."""
+    staging = new_version(f"{output_root(spark)}/staging")
+    report = stage_tables(MarketTables.from_folder(spark, folder), staging)
+    mark_complete(spark, staging)
+    return report
 
 
 # ---------------------------------------------------------------- clean
@@ -137,7 +145,7 @@ def build_clean_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_clean_stage(model: OrderModel, out: str) -> None:
     """Write the patched lookup and the six cleaning views under ``out`` (concurrently)."""
-    spark = model.tables.orders.sparkSession
+    spark = model.tables.spark
     writes = {
         "category_translation": lambda: model.translation.write.mode("overwrite").parquet(
             table_path(out, "category_translation")
@@ -169,20 +177,22 @@ def register_catalog(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- publish
 
 
-def save_intermediates(model: OrderModel, parallelism: int = 1) -> dict[str, DataFrame]:
-    """Save the scored RFM base, seller metrics and cohort base as tables, replacing earlier copies."""
+def save_intermediates(model: OrderModel, parallelism: int = 1, folder: str | None = None) -> dict[str, DataFrame]:
+    """Save the scored RFM base, seller metrics and cohort base as tables in place of earlier copies.
+
+    Their rows lie under ``folder``, or under the output folder if none is given.
+    """
     metrics = sellers.seller_metrics(model.item_facts, model.tables.sellers)
-    return run_together(
-        model.tables.orders.sparkSession,
-        {
-            "rfm_scored": lambda: save_table(scored_people(model), "rfm_scored", RFM_SCORED_DESCRIPTION),
-            "seller_metrics": lambda: save_table(metrics, "seller_metrics", SELLER_METRICS_DESCRIPTION),
-            "cohort_base": lambda: save_table(
-                cohorts.cohort_base(model.orders_clean), "cohort_base", COHORT_BASE_DESCRIPTION
-            ),
-        },
-        parallelism,
-    )
+    bases = {
+        "rfm_scored": (lambda: scored_people(model), RFM_SCORED_DESCRIPTION),
+        "seller_metrics": (lambda: metrics, SELLER_METRICS_DESCRIPTION),
+        "cohort_base": (lambda: cohorts.cohort_base(model.orders_clean), COHORT_BASE_DESCRIPTION),
+    }
+    saves = {
+        name: (lambda name=name, build=build, text=text: save_table(build(), name, text, folder))
+        for name, (build, text) in bases.items()
+    }
+    return run_together(model.tables.spark, saves, parallelism)
 
 
 def materialize_intermediates(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,82 +224,107 @@ def published_results(model: OrderModel, saved: dict[str, DataFrame]) -> dict[st
     }
 
 
+# What the published results and their saved bases read of an order and of an item line.
+_ORDER_COLUMNS = (
+    "order_id", "customer_unique_id", "customer_state", "order_status", "order_purchase_timestamp",
+    "order_delivered_customer_date", "order_estimated_delivery_date", "purchase_month", "delay_days",
+    "delivered_on_time", "in_analysis_window", "item_count", "gmv", "freight", "review_score",
+)
+_LINE_COLUMNS = (
+    "order_id", "product_id", "seller_id", "price", "freight_value", "order_status", "review_score", "delivered_on_time",
+)
+
+
 def publish(model: OrderModel, out_dir: str, parallelism: int | None = None) -> DataFrame:
     """Write the eleven results as header files under ``out_dir``, one folder each.
 
-    The order model is persisted while the results are written and the RFM,
-    seller and cohort bases are saved as tables first.  Independent saves and
-    writes run concurrently, ``parallelism`` at a time (default: the
-    ``marketlens.publish.parallelism`` session setting).  Returns one row per
-    report with the data rows written.
+    The orders and item lines that the results share are computed once and
+    persisted, and the RFM, seller and cohort bases are saved as tables under
+    ``<out_dir>/_tables`` first.  Independent saves and writes run concurrently,
+    ``parallelism`` at a time (default: the ``marketlens.publish.parallelism``
+    session setting).  Returns one row per report with the data rows written.
     """
-    spark = model.tables.orders.sparkSession
+    spark = model.tables.spark
     parallelism = publish_parallelism(spark) if parallelism is None else parallelism
-    shared = model.order_satisfaction.persist(StorageLevel.MEMORY_AND_DISK)
-    model.set("order_satisfaction", shared)
-    lines = model.item_facts.persist(StorageLevel.MEMORY_AND_DISK)
-    model.set("item_facts", lines)
+    orders = model.order_satisfaction.select(*_ORDER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = model.with_views(order_satisfaction=orders, order_items_only_lifecycle=orders, orders_clean=orders)
+    lines = shared.item_facts.select(*_LINE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = shared.with_views(item_facts=lines)
     try:
         # Filled before the writes start together, or each would compute the rows for itself.
-        shared.count()
+        orders.count()
         lines.count()
-        saved = save_intermediates(model, parallelism)
+        saved = save_intermediates(shared, parallelism, f"{out_dir}/_tables")
         writes = {
             name: (lambda df=df, name=name: write_result_csv(df, f"{out_dir}/{name}"))
-            for name, df in published_results(model, saved).items()
+            for name, df in published_results(shared, saved).items()
         }
         written = list(run_together(spark, writes, parallelism).items())
     finally:
         lines.unpersist()
-        shared.unpersist()
+        orders.unpersist()
     return spark.createDataFrame(written, "report string, rows bigint")
 
 
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Compute and write the eleven published results under the output folder."""
-    return publish(load_model(spark, folder), f"{output_root(spark)}/results")
+    """Compute and write the eleven published results as the current version under the output folder."""
+    out = new_version(f"{output_root(spark)}/results")
+    report = publish(load_model(spark, folder), out)
+    mark_complete(spark, out)
+    return report
 
 
 # ---------------------------------------------------------------- restartable refresh
 
 
-DONE_MARKER = "_STAGE_COMPLETE"
 STAGE_OUTPUTS = {"load": len(TABLE_NAMES), "clean": 1 + len(VIEW_DESCRIPTIONS), "publish": len(PUBLISHED)}
 
 
-class _Files:
-    """Marker files and listings on the file system of a folder (HDFS, object store or local)."""
+@dataclass(frozen=True)
+class StageRun:
+    """The complete version of a stage's outputs, and whether an earlier run had left it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self.fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder: str
+    skipped: bool
 
-    def touch(self, path: str) -> None:
-        self.fs.create(self._path(path), True).close()
 
-    def matching(self, pattern: str) -> list[str]:
-        return sorted(str(found.getPath()) for found in self.fs.globStatus(self._path(pattern)) or [])
+def input_version(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """A name for the state of some input files and for the settings they are used with."""
+    state = [line for path in paths for line in Files(spark, path).described(path)]
+    return hashlib.sha256("\n".join([*state, *map(repr, settings)]).encode()).hexdigest()[:16]
 
-    def described(self, folder: str) -> list[str]:
-        """Path, size and time of change of every file under a folder."""
-        found, files = [], self.fs.listFiles(self._path(folder), True)
-        while files.hasNext():
-            file = files.next()
-            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
-        return sorted(found)
 
+def refresh_stages(
+    tables: MarketTables, root: str, label: str, cfg: AnalysisConfig = DEFAULT_CONFIG, strict: bool = False
+) -> dict[str, StageRun]:
+    """Run load, clean and publish into ``root``, except for stages that are complete under ``label``.
 
-def input_version(spark: SparkSession, folder: str, *settings: object) -> str:
-    """A name for the state of the nine tables' files and for the settings they are used with."""
-    files = _Files(spark, folder)
-    state = [line for name in TABLE_NAMES for line in files.described(table_path(folder, name))]
-    return hashlib.sha256("\n".join([*state, *map(repr, settings)]).encode()).hexdigest()[:16]
+    After it the six cleaning views are registered over the written rows.
+    """
+    spark, runs = tables.spark, {}
 
+    def run(stage: str, write: Callable[[str], object]) -> str:
+        done = latest_version(spark, f"{root}/{stage}", label)
+        folder = done or new_version(f"{root}/{stage}", label)
+        if not done:
+            write(folder)
+            mark_complete(spark, folder)
+        runs[stage] = StageRun(folder, done is not None)
+        return folder
 
-def completed_stage(spark: SparkSession, root: str, stage: str, version: str = "*") -> str | None:
-    """The folder of a complete attempt at a stage; None if there is none."""
-    markers = _Files(spark, root).matching(f"{root}/{stage}/{version}-*/{DONE_MARKER}")
-    return markers[0].rpartition("/")[0] if markers else None
+    staging = run("load", lambda out: stage_tables(tables, out, strict))
+    staged = MarketTables.from_folder(spark, staging)
+    clean = run("clean", lambda out: write_clean_stage(OrderModel(staged, cfg), out))
+
+    views = {name: spark.read.parquet(f"{clean}/views/{name}.parquet") for name in VIEW_DESCRIPTIONS}
+    translation = spark.read.parquet(table_path(clean, "category_translation"))
+    model = OrderModel(staged, cfg).with_views(
+        translation=translation, products_clean=views["products_clean"], orders_clean=views["orders_clean"]
+    )
+    run("publish", lambda out: publish(model, out))
+    for name, df in views.items():
+        register_view(df, name, VIEW_DESCRIPTIONS[name])
+    return runs
 
 
 def run_refresh(
@@ -299,36 +334,13 @@ def run_refresh(
 
     A stage is skipped only if it was completed for the same input files and
     settings; changed tables or another analysis window are computed anew.  With
-    ``strict`` any broken table rule stops the refresh before it writes.  After
-    it the six cleaning views are registered over the written rows.  Returns one
-    row per stage: status ``done`` or ``skipped`` and the number of outputs it
-    leaves.
+    ``strict`` any broken table rule stops the refresh before it writes.  Returns
+    one row per stage: status ``done`` or ``skipped`` and the number of outputs
+    it leaves.
     """
-    version = input_version(spark, folder, cfg, strict)
-    statuses = []
-
-    def run(stage: str, body) -> str:
-        done = completed_stage(spark, root, stage, version)
-        statuses.append((stage, "skipped" if done else "done", STAGE_OUTPUTS[stage]))
-        if done:
-            return done
-        attempt = f"{root}/{stage}/{version}-{uuid.uuid4().hex}"
-        body(attempt)
-        _Files(spark, root).touch(f"{attempt}/{DONE_MARKER}")
-        return attempt
-
-    staging = run("load", lambda out: stage_tables(spark, folder, out, strict))
-    tables = MarketTables.from_folder(spark, staging)
-    clean = run("clean", lambda out: write_clean_stage(OrderModel(tables, cfg), out))
-
-    views = {name: spark.read.parquet(f"{clean}/views/{name}.parquet") for name in VIEW_DESCRIPTIONS}
-    for name, df in views.items():
-        register_view(df, name, VIEW_DESCRIPTIONS[name])
-    model = OrderModel(tables, cfg)
-    model.set("translation", spark.read.parquet(table_path(clean, "category_translation")))
-    for name in ("products_clean", "orders_clean"):
-        model.set(name, views[name])
-    run("publish", lambda out: publish(model, out))
+    label = input_version(spark, [table_path(folder, name) for name in TABLE_NAMES], cfg, strict)
+    runs = refresh_stages(MarketTables.from_folder(spark, folder), root, label, cfg, strict)
+    statuses = [(stage, "skipped" if run.skipped else "done", STAGE_OUTPUTS[stage]) for stage, run in runs.items()]
     return spark.createDataFrame(statuses, "stage string, status string, outputs bigint")
 
 
@@ -337,6 +349,46 @@ def refresh_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return run_refresh(spark, folder, f"{output_root(spark)}/refresh")
 
 
+def published_lines(spark: SparkSession, results: str) -> DataFrame:
+    """Every data record of the eleven result files under a folder: ``report``, ``line_no`` and ``line``."""
+    parts = [result_lines(spark, f"{results}/{name}").select(F.lit(name).alias("report"), "line_no", "line") for name in PUBLISHED]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_from_files(spark: SparkSession, folder: str, root: str, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """From the nine raw CSV files ``<folder>/<table>.csv`` to the eleven result files, in one restartable run.
+
+    A value that does not fit its column's type stops the run before anything
+    counts as loaded, and earlier results stay current.  Returns the records of the
+    result files (see ``published_lines``).
+    """
+    label = input_version(spark, [csv_path(folder, name) for name in TABLE_NAMES], cfg)
+    runs = refresh_stages(MarketTables.from_csv_folder(spark, folder), root, label, cfg)
+    return published_lines(spark, runs["publish"].folder)
+
+
+def refresh_if_valid(tables: MarketTables, root: str, cfg: AnalysisConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Publish from the nine tables if all of them keep their rules; otherwise change nothing and name the broken rules.
+
+    Returns either one row per broken rule (``<table>.<rule>``, ``violated``, its
+    violations) or one per result (its name, ``published``, its data rows).
+    """
+    spark, schema = tables.spark, "name string, status string, rows bigint"
+    broken = quality.validate_tables(tables.by_name()).where("violations > 0")
+    refused = broken.select(F.concat_ws(".", "table_name", "rule"), F.lit("violated"), "violations").collect()
+    if refused:
+        return spark.createDataFrame(refused, schema)
+    runs = refresh_stages(tables, root, uuid.uuid4().hex, cfg)
+    lines = published_lines(spark, runs["publish"].folder).groupBy("report").count().collect()
+    rows = {name: 0 for name in PUBLISHED} | {line["report"]: line["count"] for line in lines}
+    return spark.createDataFrame([(name, "published", count) for name, count in rows.items()], schema)
+
+
+def strict_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the outputs under the output folder, unless a raw table breaks one of its rules."""
+    return refresh_if_valid(MarketTables.from_folder(spark, folder), f"{output_root(spark)}/refresh")
+
+
 # ---------------------------------------------------------------- statements for checking
 
 
@@ -406,6 +458,20 @@ def _published_sql() -> str:
 PUBLISH_REPORTS_SQL = _published_sql()
 
 
+def _strict_refresh_sql() -> str:
+    from marketlens.plans.quality import VALIDATE_RAW_TABLES_SQL
+
+    return f"""
+WITH broken AS (SELECT * FROM ({VALIDATE_RAW_TABLES_SQL}) WHERE violations > 0)
+SELECT table_name || '.' || rule AS name, 'violated' AS status, violations AS rows FROM broken
+UNION ALL
+SELECT report, 'published', rows FROM ({PUBLISH_REPORTS_SQL}) WHERE NOT EXISTS (SELECT * FROM broken)"""
+
+
+# Broken table rules if there are any, otherwise the data rows of the published results.
+STRICT_REFRESH_SQL = _strict_refresh_sql()
+
+
 def _intermediates_sql() -> str:
     from marketlens.plans.reports import REPORT_SQL, _count_sql
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.exprs import sql_ratio as r
+from marketlens.operators import links
 from marketlens.operators import quality as ops
 from marketlens.plans.common import load_model, with_model
 from marketlens.schemas import TABLE_NAMES, TABLES
@@ -66,6 +67,11 @@ def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
     return ops.repeat_customer_rate(read_table(spark, folder, "customers"))
 
 
+def orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per link between raw tables: rows without a partner, and the item value that joins would drop."""
+    return links.orphan_audit(MarketTables.from_folder(spark, folder).by_name())
+
+
 def _rule_sql(table: str, rule: str, violating: str) -> str:
     return (
         f"SELECT '{table}' AS table_name, '{rule}' AS rule, "
@@ -169,3 +175,19 @@ counts AS (
 SELECT customer_ids, unique_customers, repeat_customers,
        {r('100 * repeat_customers', 'unique_customers', 2)} AS repeat_pct
 FROM counts"""
+
+
+def _link_sql(key: str, table: str, partner: str) -> str:
+    own, other = links.KEYS[key][table], links.KEYS[key][partner]
+    value = "coalesce(sum(f.price), 0)" if table == "order_items" else "max(NULL)"
+    orphans = f"FROM {table} f WHERE NOT EXISTS (SELECT 1 FROM {partner} t WHERE t.{other} = f.{own})"
+    return (
+        f"SELECT '{table}' AS from_table, '{own}' AS from_column, '{partner}' AS to_table, "
+        f"(SELECT count(*) FROM {table}) AS total_rows, (SELECT count(*) {orphans}) AS orphan_rows, "
+        f"(SELECT count(DISTINCT f.{own}) {orphans}) AS orphan_keys, "
+        f"CAST((SELECT {value} {orphans}) AS DECIMAL(20,2)) AS orphan_gmv_brl"
+    )
+
+
+# Each link checked for itself, by searching the partner table for every row.
+ORPHAN_AUDIT_SQL = "\nUNION ALL\n".join(_link_sql(*link) for link in links.LINKS)

@@ -1,30 +1,54 @@
 """Report jobs: compute a family of results once and write them as result files.
 
-Each job takes an output folder; the ``(spark, folder)`` forms write under
-``marketlens.sources.catalog.output_root``.  Shared inputs are computed once
-per job: the order model is persisted, and the reused intermediate tables
-(seller metrics, scored RFM base, cohort base) are saved as tables and read
-back, which also cuts their lineage.
+Each job takes an output folder; the ``(spark, folder)`` forms write a new version
+of the job's outputs under ``marketlens.sources.catalog.output_root``.  Shared
+inputs are computed once per job: the order model is persisted, and the reused
+intermediate tables (seller metrics, scored RFM base, cohort base) are saved as
+tables and read back, which also cuts their lineage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import categories, cohorts, delivery, rfm, sellers, trend
 from marketlens.operators.model import OrderModel
+from marketlens.operators.model import patch_category_translation as patch_lookup
 from marketlens.plans.common import load_model
 from marketlens.plans.jobs import publish_parallelism, run_together
 from marketlens.sources.catalog import output_root, row_count, save_table
 from marketlens.sources.results import read_result_csv, result_lines, write_result_csv
-from marketlens.sources.tables import read_table
+from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.versions import mark_complete, new_version
 
 SELLER_METRICS_DESCRIPTION = "Per known seller: volume, value, service rates and raw counts."
 RFM_SCORED_DESCRIPTION = "Per person: recency, frequency and value with quintile scores and segment."
 COHORT_BASE_DESCRIPTION = "Per in-window order: the person's cohort month and month offset."
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted and filled, so that jobs that start together don't each compute it; released at the end."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def as_new_version(spark: SparkSession, job: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    """Let a job write a new version of its outputs and make it the current one."""
+    out = new_version(f"{output_root(spark)}/{job}")
+    report = write(out)
+    mark_complete(spark, out)
+    return report
+
+
 def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
     """Write each result to ``out_dir/<name>`` and return one row per file: name and data rows.
 
@@ -39,15 +63,16 @@ def _write_all(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str,
 
 def write_seller_report(model: OrderModel, out_dir: str) -> DataFrame:
     """Save seller metrics as table ``seller_metrics``; write the Pareto, top-seller and risk files."""
-    spark = model.tables.orders.sparkSession
-    metrics = sellers.seller_metrics(model.item_facts, model.tables.sellers)
-    saved = save_table(metrics, "seller_metrics", SELLER_METRICS_DESCRIPTION)
-    outputs = {
-        "seller_pareto": sellers.seller_pareto(model.item_facts, None, model.cfg),
-        "top_sellers": sellers.top_sellers(saved, model.cfg.top_sellers_limit),
-        "risk_sellers": sellers.risk_sellers(saved, model.cfg.risk_limit, rounded=False, cfg=model.cfg),
-    }
-    files = _write_all(spark, outputs, out_dir, "name")
+    columns = ["order_id", "seller_id", "price", "freight_value", "order_status", "review_score", "delivered_on_time"]
+    with computed_once(model.item_facts.select(*columns)) as lines:
+        metrics = sellers.seller_metrics(lines, model.tables.sellers)
+        saved = save_table(metrics, "seller_metrics", SELLER_METRICS_DESCRIPTION)
+        outputs = {
+            "seller_pareto": sellers.seller_pareto(lines, None, model.cfg),
+            "top_sellers": sellers.top_sellers(saved, model.cfg.top_sellers_limit),
+            "risk_sellers": sellers.risk_sellers(saved, model.cfg.risk_limit, rounded=False, cfg=model.cfg),
+        }
+        files = _write_all(model.tables.spark, outputs, out_dir, "name")
     return row_count(saved, "name", "seller_metrics").unionByName(files)
 
 
@@ -57,34 +82,27 @@ def write_category_report(model: OrderModel, out_dir: str) -> DataFrame:
     The per-category table (one row per category) is persisted so that both
     files come from one pass over the item lines.
     """
-    spark = model.tables.orders.sparkSession
-    revenue = categories.category_revenue(model.item_facts, model.products_clean).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
+    with computed_once(categories.category_revenue(model.item_facts, model.products_clean)) as revenue:
         outputs = {
             "category_revenue": revenue,
             "top_categories": categories.top_categories(revenue, model.cfg.top_categories_limit),
         }
-        return _write_all(spark, outputs, out_dir, "name")
-    finally:
-        revenue.unpersist()
+        return _write_all(model.tables.spark, outputs, out_dir, "name")
 
 
 def write_delivery_report(model: OrderModel, out_dir: str) -> DataFrame:
     """Write the three delivery-versus-satisfaction results from one persisted order model."""
-    spark = model.tables.orders.sparkSession
-    shared = model.order_satisfaction.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    columns = [
+        "customer_state", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+        "order_estimated_delivery_date", "delay_days", "delivered_on_time", "in_analysis_window", "review_score",
+    ]
+    with computed_once(model.order_satisfaction.select(*columns)) as shared:
         outputs = {
             "review_by_ontime": delivery.review_by_ontime(shared),
             "review_by_delay_bucket": delivery.review_by_delay_bucket(shared, model.cfg.delay_cap_days),
             "delivery_by_state": delivery.delivery_by_state(shared),
         }
-        # The counts read the written files, so they stay valid once the model is released.
-        return _write_all(spark, outputs, out_dir, "report")
-    finally:
-        shared.unpersist()
+        return _write_all(model.tables.spark, outputs, out_dir, "report")
 
 
 def scored_people(model: OrderModel) -> DataFrame:
@@ -103,7 +121,7 @@ def write_rfm_report(model: OrderModel, out_dir: str) -> DataFrame:
 
 def write_cohort_report(model: OrderModel, out_dir: str) -> DataFrame:
     """Save table ``cohort_base``; write the long and pivoted retention files from it."""
-    spark = model.tables.orders.sparkSession
+    spark = model.tables.spark
     saved = save_table(cohorts.cohort_base(model.orders_clean), "cohort_base", COHORT_BASE_DESCRIPTION)
     retention = cohorts.cohort_retention(saved)
     outputs = {
@@ -116,7 +134,7 @@ def write_cohort_report(model: OrderModel, out_dir: str) -> DataFrame:
 
 def export_monthly_trend(model: OrderModel, out_dir: str) -> DataFrame:
     """Write the monthly trend as a result file and return its data lines as text."""
-    spark = model.tables.orders.sparkSession
+    spark = model.tables.spark
     path = f"{out_dir}/monthly_trend"
     write_result_csv(trend.monthly_trend(model.order_items_only_lifecycle, model.cfg), path)
     return result_lines(spark, path)
@@ -124,49 +142,53 @@ def export_monthly_trend(model: OrderModel, out_dir: str) -> DataFrame:
 
 def seller_report(spark: SparkSession, folder: str) -> DataFrame:
     """Seller metrics saved once; Pareto, top-seller and risk files written from them."""
-    return write_seller_report(load_model(spark, folder), f"{output_root(spark)}/results")
+    return as_new_version(spark, "seller_report", lambda out: write_seller_report(load_model(spark, folder), out))
 
 
 def category_report(spark: SparkSession, folder: str) -> DataFrame:
     """Category economics and its top-15 view written as result files."""
-    return write_category_report(load_model(spark, folder), f"{output_root(spark)}/results")
+    return as_new_version(spark, "category_report", lambda out: write_category_report(load_model(spark, folder), out))
 
 
 def delivery_satisfaction_report(spark: SparkSession, folder: str) -> DataFrame:
     """The three delivery-versus-satisfaction results written from one shared order model."""
-    return write_delivery_report(load_model(spark, folder), f"{output_root(spark)}/results")
+    return as_new_version(spark, "delivery_report", lambda out: write_delivery_report(load_model(spark, folder), out))
 
 
 def rfm_report(spark: SparkSession, folder: str) -> DataFrame:
     """People scored once and saved; the segment summary written and returned."""
-    return write_rfm_report(load_model(spark, folder), f"{output_root(spark)}/results")
+    return as_new_version(spark, "rfm_report", lambda out: write_rfm_report(load_model(spark, folder), out))
 
 
 def cohort_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort base saved once; long and pivoted retention written."""
-    return write_cohort_report(load_model(spark, folder), f"{output_root(spark)}/results")
+    return as_new_version(spark, "cohort_report", lambda out: write_cohort_report(load_model(spark, folder), out))
 
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly trend exported as a result file, returned as its numbered data lines."""
-    return export_monthly_trend(load_model(spark, folder), f"{output_root(spark)}/exports")
+    return as_new_version(spark, "exports", lambda out: export_monthly_trend(load_model(spark, folder), out))
 
 
 def load_result_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The exported monthly trend read back with inferred column types."""
-    path = f"{output_root(spark)}/exports/monthly_trend"
-    model = load_model(spark, folder)
-    write_result_csv(trend.monthly_trend(model.order_items_only_lifecycle, model.cfg), path)
-    return read_result_csv(spark, path, infer=True)
+
+    def export_and_load(out: str) -> DataFrame:
+        export_monthly_trend(load_model(spark, folder), out)
+        return read_result_csv(spark, f"{out}/monthly_trend", infer=True)
+
+    return as_new_version(spark, "exports", export_and_load)
 
 
 def patch_category_translation(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the patched category lookup (replacing an earlier copy) and return it as written."""
-    from marketlens.operators.model import patch_category_translation as patch
+    """Write the patched category lookup in place of an earlier copy and return it as written."""
+
+    def write(out: str) -> DataFrame:
+        path = table_path(out, "category_translation")
+        patch_lookup(read_table(spark, folder, "category_translation")).write.parquet(path)
+        return spark.read.parquet(path)
 
-    path = f"{output_root(spark)}/lookup/category_translation.parquet"
-    patch(read_table(spark, folder, "category_translation")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return as_new_version(spark, "lookup", write)
 
 
 def _count_sql(label: str, name: str, sql: str, column: str = "rows") -> str:

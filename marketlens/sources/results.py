@@ -9,42 +9,45 @@ single file in its table's row order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
 _DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
+# A record: text outside quotes up to a line break, and anything inside quotes.
+_RECORD = r"""(?:[^"\n]++|"[^"]*+")++"""
 
 
-def as_csv_text(df: DataFrame) -> DataFrame:
-    """Every column as text in the result dialect (booleans t/f, NULL kept as NULL)."""
+def csv_record(df: DataFrame) -> Column:
+    """The columns of ``df`` as one record of the result dialect."""
 
-    def text(field) -> str:
-        name = f"`{field.name}`"
-        if isinstance(field.dataType, BooleanType):
-            return f"CASE WHEN {name} THEN 't' WHEN NOT {name} THEN 'f' END AS {name}"
-        return f"CAST({name} AS STRING) AS {name}"
+    def field(name: str, kind: DataType) -> Column:
+        column = F.col(f"`{name}`")
+        if isinstance(kind, BooleanType):
+            text = F.when(column, "t").when(~column, "f")
+        else:
+            text = column.cast("string")
+            if isinstance(kind, StringType):
+                quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+                text = F.when((text == "") | text.rlike('[",\r\n]'), quoted).otherwise(text)
+        return F.coalesce(text, F.lit(""))
 
-    return df.selectExpr(*[text(f) for f in df.schema.fields])
+    return F.concat_ws(",", *[field(f.name, f.dataType) for f in df.schema])
 
 
-def write_result_csv(df: DataFrame, path: str) -> int:
+def write_result_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> int:
     """Write ``df`` (already in its row order) as one header CSV file under ``path``, replacing it.
 
     Returns the number of data rows written, observed during the write itself
     rather than by a second job.
     """
     written = Observation("rows_written")
-    (
-        as_csv_text(df)
-        .observe(written, F.count(F.lit(1)).alias("rows"))
-        .coalesce(1)
-        .write.mode("overwrite")
-        .options(**_DIALECT)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    header = ("\ufeff" if byte_order_mark else "") + ",".join(df.columns)
+    lines = df.select(csv_record(df).alias("value"), F.monotonically_increasing_id().alias("place"))
+    lines = lines.observe(written, F.count(F.lit(1)).alias("rows"))
+    head = df.sparkSession.range(1).select(F.lit(header).alias("value"), F.lit(-1).cast("long").alias("place"))
+    # The order of partitions is not kept when they are read as one, so the file is put in order again.
+    head.union(lines).coalesce(1).sortWithinPartitions("place").select("value").write.mode("overwrite").text(path)
     return int(written.get["rows"])
 
 
@@ -64,19 +67,10 @@ def result_row_count(spark: SparkSession, path: str) -> DataFrame:
 
 
 def result_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of a written result file as text, numbered from 1 (header excluded).
-
-    File order is kept: ``monotonically_increasing_id`` grows with the
-    partition index and with the position inside each split.  Results are
-    small, so numbering them with a global window is cheap.
-    """
-    raw = spark.read.text(path).withColumn("__pos", F.monotonically_increasing_id())
-    numbered = raw.select(
-        F.row_number().over(Window.orderBy("__pos")).alias("__n"), F.col("value").alias("line")
-    )
-    return numbered.where(F.col("__n") > 1).select(
-        (F.col("__n") - 1).cast("long").alias("line_no"), "line"
-    ).orderBy("line_no")
+    """The data records of a written result file as text, numbered from 1 in file order (header excluded)."""
+    whole = spark.read.text(path, wholetext=True)
+    records = whole.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(0))).alias("line_no", "line"))
+    return records.where("line_no > 0").select(F.col("line_no").cast("long").alias("line_no"), "line")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -18,6 +18,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def csv_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.csv"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, typed: bool = True) -> DataFrame:
     """Read table ``name`` from ``folder``; impose its declared schema when ``typed``."""
     reader = spark.read
@@ -73,7 +77,7 @@ class MarketTables:
         from marketlens.sources.results import read_typed_csv
 
         frames = {
-            name: read_typed_csv(spark, f"{folder.rstrip('/')}/{name}.csv", TABLES[name].schema)
+            name: read_typed_csv(spark, csv_path(folder, name), TABLES[name].schema)
             for name in cls.NAMES.values()
         }
         return cls(spark, folder, frames)

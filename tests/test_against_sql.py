@@ -26,6 +26,7 @@ MODULES = (
     "pipeline",
     "quality",
     "reports",
+    "reviews",
     "rfm",
     "sellers",
     "trend",

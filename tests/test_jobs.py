@@ -16,6 +16,7 @@ from marketlens.plans import jobs, pipeline, reports
 from marketlens.plans.common import load_model
 from marketlens.sources.catalog import save_table
 from marketlens.sources.tables import read_table
+from marketlens.sources.versions import latest_version
 from tests.conftest import data_root
 
 
@@ -36,6 +37,16 @@ def _files(folder):
     return out
 
 
+def copy_tables(source: str, folder: str, only: str = "", without: str | None = None) -> None:
+    """Copy the contents of tables, but not their file modes, so that copies of read-only tables can be replaced."""
+    for place, _, names in os.walk(source):
+        target = os.path.join(folder, os.path.relpath(place, source))
+        os.makedirs(target, exist_ok=True)
+        for name in names:
+            if name.startswith(only) and not (without and name.startswith(without)):
+                shutil.copyfile(os.path.join(place, name), os.path.join(target, name))
+
+
 def test_publish_writes_eleven_files_with_headers(spark, small, scratch_dir):
     report = {r.report: r.rows for r in pipeline.publish(load_model(spark, small), scratch_dir).collect()}
     assert set(report) == set(pipeline.PUBLISHED)
@@ -58,8 +69,8 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
     monkeypatch.setattr(pipeline, "publish", stopped)
     with pytest.raises(KeyboardInterrupt):
         pipeline.run_refresh(spark, small, root)
-    assert pipeline.completed_stage(spark, root, "load")
-    assert not pipeline.completed_stage(spark, root, "publish")
+    assert latest_version(spark, f"{root}/load")
+    assert not latest_version(spark, f"{root}/publish")
 
     monkeypatch.setattr(pipeline, "publish", real_publish)
     statuses = {r.stage: (r.status, r.outputs) for r in pipeline.run_refresh(spark, small, root).collect()}
@@ -67,7 +78,7 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
 
     clean_root = os.path.join(scratch_dir, "uninterrupted")
     pipeline.run_refresh(spark, small, clean_root)
-    published = [pipeline.completed_stage(spark, r, "publish").removeprefix("file:") for r in (root, clean_root)]
+    published = [latest_version(spark, f"{r}/publish").removeprefix("file:") for r in (root, clean_root)]
     assert _files(published[0]) == _files(published[1]) != {}
     assert spark.table("order_satisfaction").columns == list(SATISFACTION_COLUMNS)
     again = {r.stage: r.status for r in pipeline.run_refresh(spark, small, root).collect()}
@@ -76,17 +87,17 @@ def test_refresh_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
 
 def test_refresh_notices_changed_tables_and_settings(spark, small, scratch_dir):
     folder, root = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "refresh")
-    shutil.copytree(small, folder)
+    copy_tables(small, folder)
     pipeline.run_refresh(spark, folder, root)
     narrow = dataclasses.replace(DEFAULT_CONFIG, risk_limit=1)
     assert {r.status for r in pipeline.run_refresh(spark, folder, root, narrow).collect()} == {"done"}
-    shutil.copy(os.path.join(data_root(), "sf0.01", "market_orders.parquet"), folder)
+    copy_tables(os.path.join(data_root(), "sf0.01"), folder, only="market_orders")
     assert {r.status for r in pipeline.run_refresh(spark, folder, root).collect()} == {"done"}
 
 
 def test_strict_refresh_writes_nothing_from_tables_that_break_their_rules(spark, small, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
-    shutil.copytree(small, folder, ignore=shutil.ignore_patterns("order_reviews*"))
+    copy_tables(small, folder, without="order_reviews")
     reviews = spark.read.parquet(os.path.join(small, "order_reviews.parquet")).withColumn("review_score", F.lit(9))
     reviews.write.parquet(os.path.join(folder, "order_reviews.parquet"))
     with pytest.raises(ValidationError):
@@ -100,6 +111,15 @@ def test_a_new_session_replaces_a_saved_table(spark):
     assert save_table(spark.range(5), "replaced_table").count() == 5
 
 
+def test_a_reader_keeps_its_rows_while_the_table_is_saved_again(spark):
+    early = save_table(spark.range(3), "shared_table")
+    by_name = spark.table("shared_table")
+    late = save_table(spark.range(5), "shared_table")
+    save_table(spark.range(2).selectExpr("id", "'new' AS extra"), "shared_table", "With another column.")
+    assert [df.count() for df in (early, by_name, late, spark.table("shared_table"))] == [3, 3, 5, 2]
+    assert spark.table("shared_table").columns == ["id", "extra"]
+
+
 def test_a_missing_column_stops_the_load(spark, small, scratch_dir):
     customers = spark.read.parquet(os.path.join(small, "customers.parquet"))
     customers.drop("customer_city").write.parquet(os.path.join(scratch_dir, "customers.parquet"))

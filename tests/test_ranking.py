@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.ranking import add_ntile, add_rank, ntile_of_rank
+from marketlens.functions.ranking import add_ntile, add_rank, ntile_of_rank, tile_of_value
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,12 @@ def test_ntile_formula_on_small_counts(spark):
 def test_empty_input(spark):
     empty = spark.range(0).select(F.col("id").alias("v"), F.lit("k").alias("key"))
     assert add_rank(empty, [F.col("v"), F.col("key")]).count() == 0
+
+
+def test_tiles_from_value_counts_equal_a_window(spark):
+    pick = random.Random(8)
+    for rows, values, tiles in ((0, 3, 5), (3, 2, 5), (50, 1, 4), (997, 7, 5), (600, 30, 10)):
+        df = spark.createDataFrame([(pick.randrange(values), f"{i:04}", i % 3) for i in range(rows)], "day long, person string, n int")
+        window = Window.orderBy("day", "person", "n")
+        both = tile_of_value(df, "day", ["person", "n"], tiles, "tile").withColumn("expected", F.ntile(tiles).over(window))
+        assert both.count() == rows and both.where("tile <> expected").count() == 0

@@ -21,7 +21,7 @@ def test_result_dialect(spark, scratch_dir):
     ).selectExpr("*", "amount IS NOT NULL AS known")
     write_result_csv(df, f"{scratch_dir}/out")
     lines = [r.line for r in result_lines(spark, f"{scratch_dir}/out").collect()]
-    assert lines == ['"a,b","say ""hi""",12.50,t', '"two', 'lines","",,f']
+    assert lines == ['"a,b","say ""hi""",12.50,t', '"two\nlines","",,f']
     parts = [f for f in os.listdir(f"{scratch_dir}/out") if f.startswith("part-")]
     assert len(parts) == 1
 
