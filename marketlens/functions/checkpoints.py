@@ -1,8 +1,8 @@
 """Stored copies of intermediate rows that every executor can read and that survive a lost one.
 
 A copy is a Parquet table in the folder the cluster names in
-``spark.checkpoint.dir``.  Copies are removed when the job that needed them
-ends (:func:`temporary_copies`), or at the latest when the Python process
+``spark.checkpoint.dir``.  A job can remove copies that it is done with
+(:func:`remove_copy`, :func:`stored_alone`); all others go when the Python process
 exits.
 """
 
@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Folders this process has made and not yet removed, with the session that can remove them.
-_made: dict[str, SparkSession] = {}
+# Lets Spark remove the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders this process has made and not yet removed: the session that can remove them, and the thread that made them.
+_made: dict[str, tuple[SparkSession, int]] = {}
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -43,42 +47,59 @@ def checkpoint_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str = "copy") -> str:
     """A path in the checkpoint folder that nothing uses yet; removed like any other copy."""
     path = f"{checkpoint_folder(spark)}/marketlens-{purpose}-{uuid.uuid4().hex}"
-    _made[path] = spark
+    _made[path] = spark, threading.get_ident()
     return path
 
 
+@contextlib.contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query in the block when it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
     The returned DataFrame's lineage starts at the written files, so every
     later branch - and any task recomputed after an executor is lost - reads
     exactly the same rows.  Parquet keeps the copy columnar and compressed.
+    The shuffle files that led to it are not needed any more and go at once.
     """
     path = new_folder(df.sparkSession)
-    df.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _remove(path: str) -> None:
-    spark = _made.pop(path, None)
-    if spark is not None:
-        target = spark._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    spark, _ = _made.pop(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-@contextlib.contextmanager
-def temporary_copies() -> Iterator[None]:
-    """Remove the copies made inside the block when it ends.
+def remove_copy(copy: DataFrame) -> None:
+    """Remove a stored copy that nothing reads any more."""
+    name = copy.inputFiles()[0].split("/")[-2]
+    _remove(next(path for path in _made if path.endswith(name)))
+
 
-    For jobs that write their results: after the last write nothing reads the
-    copies again.  Don't return a lazy DataFrame built on them from the block.
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove all copies that it made on the way.
+
+    Nothing else may read those copies.  Copies made by other threads stay.
     """
     before = set(_made)
-    try:
-        yield
-    finally:
-        for path in set(_made) - before:
-            _remove(path)
+    result = build()
+    steps = [path for path, (_, thread) in _made.items() if path not in before and thread == threading.get_ident()]
+    result = reliable_checkpoint(result)
+    for path in steps:
+        _remove(path)
+    return result
 
 
 @atexit.register
