@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.checkpoints import reliable_checkpoint
+from marketlens.functions.checkpoints import reliable_checkpoint, remove_copy, stored_alone
 from marketlens.llm.components import connected_components
 
 WIDTH = 5
@@ -45,10 +45,15 @@ MAX_LIGHT = 400
 # Reading one entry of an inverted list, against making one pair of shingles.
 SCAN_COST = 4
 # Bits that stand for a set where it is first held against another.
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 4096
+# Members of inverted lists up to this size are paired by a join; longer lists are compared in blocks.
+SHORT_LIST = 16
+BLOCK_MEMBERS = 2048
 # Bits of the filter that tells which documents the comparison needs.
 FILTER_BITS = 1 << 20
 STAR_ROUNDS = 2
+# Sets of other sizes cannot be similar enough.
+SIMILAR_SIZE = "5 * least(n, m) >= 4 * greatest(n, m)"
 # Texts are hashed in parts of this many bytes.
 PART_BYTES = 1 << 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -233,9 +238,47 @@ def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return bound.where("100 * i >= 80 * (na + nb - i)").select("a", "b")
 
 
+def _possible_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    """Pairs of a block of an inverted list that may be similar enough (see ``_possible``) and are not connected yet."""
+    cids, sizes, roots, parts = (members[name].to_numpy() for name in ("cid", "n", "root", "part"))
+    bits = members["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(cids), -1)
+    set_bits = np.bitwise_count(bits).sum(1, dtype=np.int64)
+    first, second = (np.flatnonzero(parts == part.as_py()) for part in key[1:])
+    if key[1] == key[2]:
+        # Most members are connected already; the others are held against all.
+        held, counts = np.unique(roots, return_counts=True)
+        first = np.flatnonzero(roots != held[counts.argmax()])
+    found = []
+    for start in range(0, len(first), 32):
+        a = first[start : start + 32]
+        common = np.bitwise_count(bits[a, None] & bits[None, second]).sum(2, dtype=np.int64)
+        shared = np.minimum((sizes[a] - set_bits[a])[:, None], sizes[second] - set_bits[second]) + common
+        similar = 100 * shared >= 80 * (sizes[a][:, None] + sizes[second] - shared)
+        row, column = np.nonzero(similar & (roots[a][:, None] != roots[second]))
+        found.append(np.sort(np.stack([cids[a[row]], cids[second[column]]]), axis=0))
+    a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _open_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of members of the same inverted list that are not connected yet and may be similar enough."""
+    sized = reliable_checkpoint(rows.join(rows.groupBy("key").agg(F.count("cid").alias("members")), "key"))
+    short = sized.where(F.col("members") <= SHORT_LIST)
+    others = short.select("key", F.col("cid").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+    pairs = short.withColumnRenamed("cid", "a").join(others, "key").where(f"a < b AND root != other_root AND {SIMILAR_SIZE}")
+
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    dealt = sized.where(F.col("members") > SHORT_LIST).withColumn("part", F.pmod(F.hash("cid"), blocks))
+    # Every two blocks of a list meet once.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(classes.select("cid", "signature"), "cid")
+    groups = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).groupBy("key", "low", "high")
+    long = groups.applyInArrow(_possible_in_block, "a long, b long")
+    return _possible(pairs.select("a", "b").distinct(), classes).union(long).distinct()
+
+
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs of classes (``a``, ``b``) whose sets are similar enough."""
-    pairs = reliable_checkpoint(_possible(pairs, classes))
+    pairs = reliable_checkpoint(pairs)
     members = pairs.select(F.explode(F.array("a", "b")).alias("cid")).distinct()
     sets = reliable_checkpoint(_whole_sets(docs, members.join(classes.select("cid", "set_key", "first_doc"), "cid")))
     first = sets.select(F.col("cid").alias("a"), F.col("shingles").alias("sa"))
@@ -253,39 +296,62 @@ def _with_roots(lists: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(open_keys, "key", "left_semi")
 
 
-def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Documents with their set, classes of equal sets, and links between classes that connect every component."""
+def _distinct_lists(lists: DataFrame) -> DataFrame:
+    """One of all inverted lists that have the same members.
+
+    Near copies share most of their rare shingles, and a list for each of them.
+    """
+    members = [F.bit_xor(F.xxhash64("cid", F.lit(seed))).alias(f"members{seed}") for seed in (1, 2)]
+    one = lists.groupBy("key").agg(*members).groupBy("members1", "members2").agg(F.min("key").alias("key"))
+    return lists.join(one.select("key"), "key")
+
+
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with the key of their set, classes of equal sets, and the inverted lists of the classes.
+
+    Sets with all their search keys are large, and removed as soon as the lists are made.
+    """
     counts = docs.select("text").mapInArrow(_count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(CELLS + MAX_LIGHT + 1, np.int64)
     table[counts["cell"].to_numpy()] = counts["n"].to_numpy()
     frequency, boundary = table[:CELLS].astype(np.float32), light_boundary(table[CELLS:])
 
-    described = docs.select("doc_id", _set_columns(F.col("text"), frequency, boundary).alias("s")).select("doc_id", "s.*")
-    described = reliable_checkpoint(described)
-    classes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+    described = reliable_checkpoint(docs.select("doc_id", _set_columns(F.col("text"), frequency, boundary).alias("s")).select("doc_id", "s.*"))
+    with_keys = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("keys").alias("keys")
     )
-    classes = reliable_checkpoint(classes.withColumn("cid", F.monotonically_increasing_id()))
+    with_keys = reliable_checkpoint(with_keys.withColumn("cid", F.monotonically_increasing_id()))
+    documents = reliable_checkpoint(described.select("doc_id", "n", "set_key"))
+    remove_copy(described)
 
-    # Inverted lists with more than one member.
-    entries = classes.select("cid", "n", F.explode("keys").alias("key"))
+    # Lists with more than one member.
+    entries = with_keys.select("cid", "n", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("cid").alias("members")).where("members > 1").select("key")
-    lists = reliable_checkpoint(entries.join(shared, "key"))
+    lists = stored_alone(lambda: _distinct_lists(reliable_checkpoint(entries.join(shared, "key"))))
+    classes = reliable_checkpoint(with_keys.drop("keys"))
+    remove_copy(with_keys)
+    return documents, classes, lists
 
-    similar_size = "5 * least(n, m) >= 4 * greatest(n, m)"
+
+def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with their set, classes of equal sets, and links between classes that connect every component."""
+    documents, classes, lists = _classes(docs)
     links = None
     rows = lists.withColumn("root", F.col("cid"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The links so far, and those among new pairs."""
+        found = stored_alone(lambda: _linked(pairs, classes, docs))
+        return found if links is None else links.union(found)
+
     for turn in range(STAR_ROUNDS):
         hub = F.min_by(F.struct("cid", "n", "root"), F.xxhash64("cid", F.lit(turn)))
         hubs = rows.groupBy("key").agg(hub.alias("hub")).select("key", "hub.cid", "hub.n", "hub.root").toDF("key", "hub", "m", "hub_root")
-        pairs = rows.join(hubs, "key").where(f"root != hub_root AND {similar_size}")
-        found = _linked(pairs.select(F.least("cid", "hub").alias("a"), F.greatest("cid", "hub").alias("b")).distinct(), classes, docs)
-        links = reliable_checkpoint(found if links is None else links.union(found))
-        rows = reliable_checkpoint(_with_roots(lists, links))
-    others = rows.select("key", F.col("cid").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    pairs = rows.withColumnRenamed("cid", "a").join(others, "key").where(f"a < b AND root != other_root AND {similar_size}")
-    links = reliable_checkpoint(links.union(_linked(pairs.select("a", "b").distinct(), classes, docs)))
-    return described, classes, links
+        pairs = rows.join(hubs, "key").where(f"root != hub_root AND {SIMILAR_SIZE}")
+        pairs = pairs.select(F.least("cid", "hub").alias("a"), F.greatest("cid", "hub").alias("b")).distinct()
+        links = compared(_possible(pairs, classes))
+        rows = stored_alone(lambda: _with_roots(lists, links))
+    return documents, classes, compared(stored_alone(lambda: _open_pairs(rows, classes)))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
