@@ -3,15 +3,19 @@
 Pages of a site share menus, notices and footers.  Pages are sorted by host and
 URL path, each is paired with the neighbour whose path is closest, the lines of
 the two are aligned by their longest common subsequence, and shared lines are
-deleted.  The page's own markup then settles what comparison cannot: lines in
-elements for navigation, notices, forms, adverts or comments go even if no
-neighbour repeats them, and lines of an article stay even if a neighbour carries
-the same article.
+deleted.  The page's own markup then settles what comparison cannot: text in
+elements for navigation, notices, forms, adverts or comments goes even if no
+neighbour repeats it, and where a page marks its article, that article is the text,
+even if a neighbour carries it too.
 
 A line is the text of one block element, with character references decoded and
-each run of white space as one space.  Defined results: NULL, empty and text-free
-pages give an empty text; a page without a neighbour is judged by its markup;
-pages whose lines are all shared are copies of one another, and keep them.
+each run of white space as one space.  Markup is read as browsers read it: an
+element may end where the next begins, and an unfinished tag runs to the end of
+the page.  Reading takes time in proportion to the page, whatever is wrong with it.
+
+Defined results: NULL, empty and text-free pages give an empty text; a page without
+a neighbour is judged by its markup; pages whose lines are all shared are copies of
+one another, and keep them.
 """
 
 from __future__ import annotations
@@ -19,96 +23,145 @@ from __future__ import annotations
 import html
 import os.path
 import re
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
-
-from marketlens.functions.ranking import add_rank
+from pyspark.sql.types import StringType, StructType
 
-# Elements that never hold main text.
-ASIDE_TAGS = frozenset(
-    "nav footer aside form button select option textarea label dialog menu head title template noscript iframe object svg canvas".split()
-)
-# Their content is not markup.
-RAW_TAGS = "script|style"
-ARTICLE_TAGS = frozenset({"article", "main"})
-# Elements that stand inside a line of text.
-INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
+# Elements that begin and end a line.
+BLOCK_TAGS = frozenset(
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "head header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class or id that mark an element as not being main text.
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies footer menu nav navbar "
-    "navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split()
-)
-ASIDE, PLAIN, ARTICLE = 0, 1, 2
+# An element of these ends where the next one begins.
+ENDS_BEFORE = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+}
+ARTICLE_TAGS = frozenset({"article", "main"})
+# Elements that never hold main text.
+HIDDEN_TAGS = frozenset("nav footer aside button select label dialog menu head template noscript object svg canvas".split())
+# Those that stand inside a line, whatever blocks they hold.
+CONTROL_TAGS = ("button", "select", "label", "template", "noscript", "object", "svg", "canvas")
+# The same by class, id or role.  Adverts may also stand inside a line, and wrappers may have the article inside.
+ADVERT_NAMES = frozenset("ad ads advert advertisement advertising promo sponsored".split())
+HIDDEN_NAMES = ADVERT_NAMES | frozenset("comment comments cookie cookies newsletter notice popup related subscribe".split())
+WRAPPER_NAMES = frozenset("banner breadcrumb breadcrumbs footer menu nav navbar navigation share sharing sidebar social widget".split())
+# Words that may stand beside these in a name, as in site-footer; others, as in has-sidebar, make it another name.
+PLACE_WORDS = frozenset("area bar block bottom box button buttons left link links list main right section site top".split())
 
+# Kinds of places: text of the first two is left out, and the best kind on a page is its text.
+HIDDEN, WRAPPER, PLAIN, WRAPPED_ARTICLE, ARTICLE = range(5)
+
+_VALUE = r"""(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>]*+))"""
+# Every alternative ends at the end of the page at the latest, so that no part of it is read twice.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW_TAGS})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(script|style|title|textarea|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|"
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+|["'])*+)(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(rf"([^\s=/>]++)(?:\s*+=\s*+{_VALUE})?+")
 # Rows of the alignment table that are kept at once, in bits.
 _TABLE_BITS = 1 << 26
+# Sampled pages for each part that the pages are dealt to.
+_SAMPLE = 20
+
 
+def _names(attributes: str) -> Iterator[set[str]]:
+    """The words of each class, id and role of an element."""
+    for attribute in _ATTRIBUTE.finditer(attributes):
+        if attribute[1].lower() in ("class", "id", "role"):
+            for name in (attribute[2] or attribute[3] or attribute[4] or "").lower().split():
+                yield set(re.split("[-_]+", name))
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in ASIDE_TAGS or (tag == "header" and not in_article):
-        return True
-    if not attributes or tag in ("html", "body"):
-        return False
-    return any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(names).lower())) for names in _NAMES.findall(attributes))
+
+def place_kind(tag: str, attributes: str, around: int) -> int:
+    """The kind of place inside an element, given that around it."""
+    if around == HIDDEN or tag in HIDDEN_TAGS:
+        return HIDDEN
+    inline = tag not in BLOCK_TAGS
+    kind = around
+    if tag in ("form", "header") and around < WRAPPED_ARTICLE:
+        kind = WRAPPER
+    elif tag == "form":
+        return HIDDEN
+    if attributes and tag not in ("html", "body"):
+        for words in _names(attributes):
+            own = words - PLACE_WORDS
+            if own and own <= (ADVERT_NAMES if inline else HIDDEN_NAMES | WRAPPER_NAMES):
+                if own & HIDDEN_NAMES:
+                    return HIDDEN
+                kind = WRAPPER
+    if tag in ARTICLE_TAGS:
+        return WRAPPED_ARTICLE if kind in (WRAPPER, WRAPPED_ARTICLE) else ARTICLE
+    return kind
 
 
 def page_lines(page: str | None) -> list[tuple[str, int]]:
     """Lines of a page in order, each with the kind of place it stands in."""
     lines: list[tuple[str, int]] = []
     words: list[str] = []
-    # Open elements: name, and the kind of place inside.
+    # Open elements that matter: all blocks, and whatever is left out or stands in it.
     inside: list[tuple[str, int]] = [("", PLAIN)]
+    opened: Counter[str] = Counter()
 
-    def end_line() -> None:
+    def end_line(kind: int) -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         if text:
-            lines.append((text, inside[-1][1]))
+            lines.append((text, kind))
+
+    def close(tag: str) -> None:
+        name = None
+        while name != tag:
+            name, kind = inside.pop()
+            opened[name] -= 1
+            if kind > WRAPPER:
+                end_line(kind)
 
     page, at = page or "", 0
     for markup in _MARKUP.finditer(page):
-        words.append(page[at : markup.start()])
+        if inside[-1][1] > WRAPPER:
+            words.append(page[at : markup.start()])
         at = markup.end()
-        closing, tag, attributes = markup.group(2), markup.group(3), markup.group(4)
-        if not tag:
+        if not markup[3]:
+            continue
+        tag = markup[3].lower()
+        if markup[2]:
+            if opened[tag]:
+                close(tag)
             continue
-        tag = tag.lower()
-        if tag in INLINE_TAGS and not (attributes and _is_aside(tag, attributes, False)):
-            if tag == "br":
+        block = tag in BLOCK_TAGS
+        if block and opened["p"] and not any(map(opened.__getitem__, CONTROL_TAGS)):
+            close("p")
+        if inside[-1][0] in ENDS_BEFORE.get(tag, ()):
+            close(inside[-1][0])
+        around = inside[-1][1]
+        if around > WRAPPER:
+            if block:
+                end_line(around)
+            elif tag == "br":
                 words.append(" ")
+        if tag in VOID_TAGS:
             continue
-        end_line()
-        if closing:
-            if any(name == tag for name, _ in inside):
-                while inside.pop()[0] != tag:
-                    pass
-        elif tag not in VOID_TAGS and tag not in INLINE_TAGS:
-            kind = inside[-1][1]
-            if tag == "p" and inside[-1][0] == "p":  # a paragraph ends where the next begins
-                inside.pop()
-            if kind != ASIDE and _is_aside(tag, attributes, kind == ARTICLE):
-                kind = ASIDE
-            elif kind == PLAIN and tag in ARTICLE_TAGS:
-                kind = ARTICLE
+        kind = place_kind(tag, markup[4], around)
+        if block or kind <= WRAPPER:
             inside.append((tag, kind))
-    words.append(page[at:])
-    end_line()
+            opened[tag] += 1
+    if inside[-1][1] > WRAPPER:
+        words.append(page[at:])
+    close("")
     return lines
 
 
-def _rows(a: list[int], b: list[int]) -> list[int]:
+def _rows(a: list[str], b: list[str]) -> list[int]:
     """Bit rows of the table of longest common subsequences; bit j of row i is 0 where b[j] makes it longer."""
     every, places = (1 << len(b)) - 1, {}
     for at, key in enumerate(b):
@@ -121,7 +174,7 @@ def _rows(a: list[int], b: list[int]) -> list[int]:
     return rows
 
 
-def shared_lines(a: list[int], b: list[int]) -> set[int]:
+def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """Positions in ``a`` of a longest common subsequence with ``b``."""
     start = len(os.path.commonprefix([a, b]))
     end = len(os.path.commonprefix([a[start:][::-1], b[start:][::-1]]))
@@ -151,52 +204,93 @@ def shared_lines(a: list[int], b: list[int]) -> set[int]:
     return found
 
 
-def main_text(lines: list[str], kinds: list[int], keys: list[int], neighbour: list[int] | None) -> str:
-    """The lines that comparison with a neighbour and the page's markup leave."""
-    shared = shared_lines(keys, neighbour) if neighbour else set()
-    if all(at in shared for at, kind in enumerate(kinds) if kind == PLAIN):
-        shared = set()
-    own = ARTICLE if ARTICLE in kinds else PLAIN
-    kept = [line for at, (line, kind) in enumerate(zip(lines, kinds, strict=True)) if kind == own and (kind == ARTICLE or at not in shared)]
-    return "\n".join(kept)
+class Page(NamedTuple):
+    """A page that has been read, with its place among the others."""
+
+    part: int
+    host: str
+    path: str
+    lines: list[str]
+    kinds: list[int]
 
 
-@F.arrow_udf(StructType().add("lines", ArrayType(StringType())).add("kinds", ArrayType(IntegerType())))
-def _parse(pages: pa.Array) -> pa.Array:
-    parsed = [page_lines(page.as_py()) for page in pages]
-    lines = pa.array([[line for line, _ in page] for page in parsed], pa.list_(pa.string()))
-    kinds = pa.array([[kind for _, kind in page] for page in parsed], pa.list_(pa.int32()))
-    return pa.StructArray.from_arrays([lines, kinds], ["lines", "kinds"])
+def main_text(page: Page, *others: Page | None) -> str:
+    """The lines that comparison with the closest of the others and the page's own markup leave."""
+    own = max(page.kinds, default=HIDDEN)
+    kept = [line for line, kind in zip(page.lines, page.kinds, strict=True) if kind == own]
+    near = [other for other in others if other and (other.part, other.host) == (page.part, page.host)]
+    if own == PLAIN and near:
+        closest = max(near, key=lambda other: len(os.path.commonprefix([page.path, other.path])))
+        shared = shared_lines(kept, closest.lines)
+        if len(shared) < len(kept):
+            kept = [line for at, line in enumerate(kept) if at not in shared]
+    return "\n".join(kept)
+
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read sorted pages one after another, and compare each with those before and after it."""
 
-@F.arrow_udf(StringType())
-def _main_text(page: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-    texts = []
-    for own, *others in zip(page.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True):
-        near = [other for other in others if other and other["host"] == own["host"]]
-        closest = max(near, key=lambda other: len(os.path.commonprefix([own["path"], other["path"]])), default={"keys": None})
-        texts.append(main_text(own["lines"], own["kinds"], own["keys"], closest["keys"]))
-    return pa.array(texts, pa.string())
+    before = last = held = None
+    for batch in chain(batches, [None]):
+        rows = [part.select(["row", "own"]) for part in (held, batch) if part is not None]
+        texts = []
+        for at in range(batch.num_rows if batch else 0):
+            part, host, path, source = (batch.column(name)[at].as_py() for name in ("part", "host", "path", "html"))
+            lines = page_lines(source)
+            page = Page(part, host, path, [line for line, _ in lines], [kind for _, kind in lines])
+            if last:
+                texts.append(main_text(last, before, page))
+            before, last = last, page
+        if batch is None and last:
+            texts.append(main_text(last, before))
+        if texts:
+            # The last page waits for the one after it.
+            done = pa.Table.from_batches(rows).slice(0, len(texts)).append_column("text", pa.array(texts, pa.string()))
+            yield from done.filter(done["own"]).select(["row", "text"]).to_batches()
+        held = batch.slice(batch.num_rows - 1) if batch else None
 
 
 def with_main_text(pages: DataFrame, text_col: str = "text") -> DataFrame:
-    """``pages`` (``url``, ``html`` and any other columns but ``html``) with their main text in ``text_col``."""
+    """``pages`` (``url``, ``html`` and any other columns but ``html``) with their main text in ``text_col``.
+
+    Pages are dealt to parts by ranges of their place, and each part also gets the
+    page before its first and the one after its last, so that the result does not
+    depend on where parts begin.
+    """
     others = [c for c in pages.columns if c not in ("html", text_col)]
     # Host and path name a place in the site; scheme, query and fragment do not.
     place = r"(?i)^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
-    parsed = pages.select(
-        F.struct(*others).alias("__row"),
-        F.lower(F.regexp_extract(url, place, 1)).alias("__host"),
-        F.regexp_extract(url, place, 2).alias("__path"),
-        _parse("html").alias("__page"),
-    ).withColumn("__keys", F.transform("__page.lines", lambda line: F.xxhash64(line)))
-    ranked = add_rank(parsed, [F.col("__host"), F.col("__path"), F.xxhash64("__row", "__keys")], "__place")
-    near = ranked.select("__place", F.struct(F.col("__host").alias("host"), F.col("__path").alias("path"), F.col("__keys").alias("keys")).alias("near"))
-    shifted = [near.select((F.col("__place") + step).alias("__place"), F.col("near").alias(name)) for step, name in ((1, "__before"), (-1, "__after"))]
-    joined = reduce(lambda left, right: left.join(right, "__place", "left"), shifted, ranked)
-    page = F.struct(F.col("__host").alias("host"), F.col("__path").alias("path"), F.col("__keys").alias("keys"), "__page.lines", "__page.kinds")
-    return joined.select("__row.*", _main_text(page, "__before", "__after").alias(text_col))
+    located = pages.select(
+        F.struct(*others).alias("row"),
+        F.lower(F.regexp_extract(url, place, 1)).alias("host"),
+        F.regexp_extract(url, place, 2).alias("path"),
+        F.xxhash64(*others, "html").alias("tie"),
+        "html",
+    )
+    order = ["host", "path", "tie"]
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A sample of bounded size; it only decides where parts begin.
+    sample = located.select(*order).orderBy(F.xxhash64("tie"), *order).limit(_SAMPLE * parts).collect()
+    begins = sorted(map(tuple, sample))[_SAMPLE::_SAMPLE]
+
+    @F.arrow_udf("int")
+    def part_of(host: pa.Array, path: pa.Array, tie: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(begins, row) for row in zip(host.to_pylist(), path.to_pylist(), tie.to_pylist(), strict=True)], pa.int32())
+
+    dealt = located.withColumn("part", part_of(*order))
+    page = F.struct("host", "path", "tie", "html")
+    ends = dealt.groupBy("part").agg(F.min_by(page, F.struct(*order)).alias("first"), F.max_by(page, F.struct(*order)).alias("last"))
+    by_part = Window.orderBy("part")  # one row for each part
+    edges = [
+        ends.select("part", F.lag("last").over(by_part).alias("page")),
+        ends.select("part", F.lead("first").over(by_part).alias("page")),
+    ]
+    beside = reduce(DataFrame.union, edges).where("page IS NOT NULL").select(F.lit(None).cast(dealt.schema["row"].dataType).alias("row"), "page.*", "part")
+    met = dealt.withColumn("own", F.lit(True)).unionByName(beside.withColumn("own", F.lit(False)))
+    result = StructType().add("row", dealt.schema["row"].dataType).add("text", StringType())
+    texts = met.repartition("part").sortWithinPartitions("part", *order).mapInArrow(_texts, result)
+    return texts.select("row.*", F.col("text").alias(text_col))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
