@@ -6,8 +6,9 @@ of characters that secrets are made of whose entropy is too high for a word or a
 name: a window slides over it, the counts of its characters are updated by the
 one that enters and the one that leaves, and the highest Shannon entropy of any
 window is held against the limit of its character class.  Letters and digits that
-stand together for a whole window are also judged by themselves, so that a name in
-front of a key does not change the key's class.  Strings on the allow list (UUIDs,
+stand together for a whole window are also judged by themselves, and a name before an
+equals sign is left out, so that what stands in front of a key does not change the
+key's class, nor hide it.  Strings on the allow list (UUIDs,
 words and numbers joined by separators, placeholders) are let pass.
 
 Everything runs as SQL expressions.  Defined results: NULL text holds nothing;
@@ -104,13 +105,20 @@ def highest_entropy(string: Column) -> Column:
 
 
 def _is_random(string: Column) -> Column:
-    def above_limit(part: Column) -> Column:
+    """Whether a string (or what it assigns to a name), or letters and digits within it, look random and are not allowed.
+
+    Each part is held against the list by itself, so that a name or a path before a
+    key does not excuse the key.
+    """
+
+    def looks_random(part: Column) -> Column:
         limit = reduce(lambda other, item: F.when(part.rlike(item[0]), item[1]).otherwise(other), reversed(LIMITS.items()), F.lit(OTHER_LIMIT))
-        return part.rlike("[0-9]") & part.rlike("[A-Za-z]") & (highest_entropy(part) > limit)
+        allowed = reduce(lambda a, b: a | b, [part.rlike(pattern) for pattern in ALLOWED])
+        return part.rlike("[0-9]") & part.rlike("[A-Za-z]") & ~allowed & (highest_entropy(part) > limit)
 
-    allowed = reduce(lambda a, b: a | b, [string.rlike(pattern) for pattern in ALLOWED])
+    value = F.regexp_replace(string, "^.*=(?=[^=])", "")
     runs = F.regexp_extract_all(string, F.lit(f"[A-Za-z0-9]{{{WINDOW},}}"), F.lit(0))
-    return ~allowed & F.exists(F.array_distinct(F.concat(F.array(string), runs)), above_limit)
+    return F.exists(F.array_distinct(F.concat(F.array(value), runs)), looks_random)
 
 
 def secret_spans(text: Column) -> Column:
