@@ -85,11 +85,13 @@ def delivery_by_state(satisfaction: DataFrame) -> DataFrame:
         F.sum("review_score").alias("__score_sum"),
         F.count("review_score").alias("__score_n"),
     )
+    # A busy state's microseconds do not fit into 64 bits.
+    order_days = F.col("delivered_orders").cast(wide) * F.lit(MICROS_PER_DAY)
     return per_state.select(
         "customer_state",
         "delivered_orders",
-        ratio("__delivery_us", f"delivered_orders * {MICROS_PER_DAY}", 1).alias("avg_delivery_days"),
-        ratio("__estimate_us", f"delivered_orders * {MICROS_PER_DAY}", 1).alias("avg_estimated_days"),
+        ratio("__delivery_us", order_days, 1).alias("avg_delivery_days"),
+        ratio("__estimate_us", order_days, 1).alias("avg_estimated_days"),
         ratio("__on_time * 100", "delivered_orders", 1).alias("on_time_pct"),
         ratio("__score_sum", "__score_n", 2).alias("avg_review_score"),
         ratio("delivered_orders * 100", "sum(delivered_orders) OVER ()", 2).alias("pct_of_orders"),
