@@ -30,6 +30,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.checkpoints import reliable_checkpoint, remove_copy
+
 CHARS_PER_EDIT = 12
 # Characters of benchmark text that are searched for in one pass over the documents.
 BLOCK_CHARS = 20_000_000
@@ -170,14 +172,28 @@ def _matches(text: Column, index: Broadcast) -> Column:
     return search(text)
 
 
-def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, matches_col: str = "benchmark_matches") -> DataFrame:
-    """``docs`` with the benchmark items that each ``text`` holds, as an array of ``item_id`` and ``distance``."""
-    found = [F.array().cast(MATCHES)]
-    for block in benchmark_blocks(benchmark):
+def with_benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, matches_col: str = "benchmark_matches", block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """``docs`` with the benchmark items that each ``text`` holds, as an array of ``item_id`` and ``distance``.
+
+    A benchmark larger than a block is searched for block by block: the documents
+    are stored with what was found so far, and only then does the next block go out
+    to the executors.
+    """
+    found = docs.withColumn(matches_col, F.array().cast(MATCHES))
+    stored = index = None
+    for block in benchmark_blocks(benchmark, block_chars):
+        if index:
+            following = reliable_checkpoint(found)
+            index.destroy()
+            if stored:
+                remove_copy(stored)
+            found = stored = following
         items = {(row.item_id, plain(row.text)) for row in block.collect()}
-        with_text = [(item_id, text) for item_id, text in items if text]
-        found.append(_matches(F.col("text"), docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(with_text))))
-    return docs.withColumn(matches_col, F.concat(*found))
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([(item_id, text) for item_id, text in items if text]))
+        found = found.withColumn(matches_col, F.concat(matches_col, _matches(F.col("text"), index)))
+    return found
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

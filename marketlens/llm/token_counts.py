@@ -21,7 +21,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.checkpoints import new_folder
+from marketlens.functions.checkpoints import reliable_checkpoint
+from marketlens.sources.catalog import output_root
 
 MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
@@ -80,13 +81,14 @@ def with_token_counts(docs: DataFrame, cache: str, model_path: str) -> DataFrame
     misses = distinct.join(known, "text_digest", "left_anti")
     counted = misses.select("text_digest", encoded_length(F.col("text"), model_path).alias("n_tokens"), F.lit(version).alias("tokenizer"))
     counted.write.mode("append").partitionBy("tokenizer").parquet(cache)
-    counts = stored_counts(spark, cache, version).withColumnRenamed("text_digest", "__digest")
+    # Stored, so that the join is free to split the rows of a text that is found very often.
+    counts = reliable_checkpoint(stored_counts(spark, cache, version).withColumnRenamed("text_digest", "__digest"))
     return digested.join(counts, "__digest").drop("__digest")
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document, and whether it exceeds the context of 4096; uses a cache of its own."""
+    """Tokens of every document, and whether it exceeds the context of 4096; known texts come from the cache under the output folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    counted = with_token_counts(docs, new_folder(spark, "token-counts"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    counted = with_token_counts(docs, f"{output_root(spark)}/token_counts", os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.checkpoints import new_folder
+from marketlens.functions.checkpoints import new_folder, reliable_checkpoint
 
 MIN_SHARED_BYTES = 100
 # Every record starts with this; readers of the archive split it here.
@@ -47,6 +47,8 @@ def write_captures(pages: DataFrame, path: str) -> None:
     # The first page of each payload found more than once.
     shared = pages.where(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest")
     shared = shared.agg(F.min("page_id").alias("first_page"), F.count("digest").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join is free to split the pages of a payload that is found very often.
+    shared = reliable_checkpoint(shared)
     pages = pages.join(shared, "digest", "left").withColumn("is_revisit", F.expr("first_page IS NOT NULL AND NOT page_id <=> first_page"))
     pages = pages.withColumn("capture", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
 
