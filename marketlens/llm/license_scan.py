@@ -38,7 +38,7 @@ LEVELS = (2, 4, 8, 16, 32)
 
 def plain_words(text: str) -> list[str]:
     """Words of a notice or phrase, as ``words_of`` finds them in a column."""
-    return re.split(SEPARATORS, text.lower().strip(" .'"))
+    return [word for word in re.split(SEPARATORS, text.lower()) if word]
 
 
 def words_of(text: Column) -> Column:
@@ -81,7 +81,13 @@ def notice_postings() -> Column:
 
 def sorted_starts(words: Column, rare: Column) -> Column:
     """For each rare word of a text and each notice that has it, where in the text the notice would begin; sorted."""
-    hits = F.filter(F.transform(words, lambda word, at: F.when(F.array_contains(rare, word), F.struct(word.alias("word"), at.alias("at")))), lambda hit: hit.isNotNull())
+
+    def hits_of(rare: Column) -> Column:
+        found = F.transform(words, lambda word, at: F.when(F.array_contains(rare, word), F.struct(word.alias("word"), at.alias("at"))))
+        return F.filter(found, lambda hit: hit.isNotNull())
+
+    # As a variable of a function, the rare words are worked out once and not again for each word.
+    hits = F.get(F.transform(F.array(rare), hits_of), 0)
     postings = notice_postings()
 
     def begins(hit: Column) -> Column:
