@@ -48,7 +48,9 @@ SCAN_COST = 4
 SIGNATURE_BITS = 4096
 # Members of inverted lists up to this size are paired by a join; longer lists are compared in blocks.
 SHORT_LIST = 16
-BLOCK_MEMBERS = 2048
+BLOCK_MEMBERS = 1024
+# Members that are held against a block at once.
+SLICE_MEMBERS = 8
 # Bits of the filter that tells which documents the comparison needs.
 FILTER_BITS = 1 << 20
 STAR_ROUNDS = 2
@@ -249,8 +251,8 @@ def _possible_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Tabl
         held, counts = np.unique(roots, return_counts=True)
         first = np.flatnonzero(roots != held[counts.argmax()])
     found = []
-    for start in range(0, len(first), 32):
-        a = first[start : start + 32]
+    for start in range(0, len(first), SLICE_MEMBERS):
+        a = first[start : start + SLICE_MEMBERS]
         common = np.bitwise_count(bits[a, None] & bits[None, second]).sum(2, dtype=np.int64)
         shared = np.minimum((sizes[a] - set_bits[a])[:, None], sizes[second] - set_bits[second]) + common
         similar = 100 * shared >= 80 * (sizes[a][:, None] + sizes[second] - shared)
