@@ -6,6 +6,7 @@ import pytest
 
 from marketlens.operators import quality
 from marketlens.plans.pipeline import stage_tables
+from marketlens.sources.tables import MarketTables
 from tests.builders import T, customer, make_tables, order, payment, review, write_tables
 
 
@@ -36,7 +37,7 @@ def test_strict_load_raises_before_writing(spark, scratch_dir):
     for name in ("sellers", "products", "order_items", "category_translation"):
         write_tables(spark, scratch_dir + "/raw", **{name: []})
     with pytest.raises(quality.ValidationError):
-        stage_tables(spark, source, scratch_dir + "/staging", strict=True)
+        stage_tables(MarketTables.from_folder(spark, source), scratch_dir + "/staging", strict=True)
     import os
 
     assert not os.path.exists(scratch_dir + "/staging")
