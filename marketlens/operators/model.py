@@ -139,6 +139,29 @@ def payments_by_order(payments: DataFrame, fanout: bool = False) -> DataFrame:
     )
 
 
+def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from their items plus freight, with both amounts and the kind of difference.
+
+    ``payments`` is ``payments_by_order``.  A missing side counts as 0; the status is
+    NULL for orders that the order table lacks.
+    """
+    owed = items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("owed"))
+    paid = payments.select("order_id", F.col("total_payment_value").alias("paid"))
+    status = orders.groupBy("order_id").agg(F.max("order_status").alias("order_status"))
+    amounts = [F.coalesce(side, F.lit(0)).cast(SUM_MONEY).alias(f"{side}_brl") for side in ("owed", "paid")]
+    issue = (
+        F.when(F.col("paid").isNull(), "unpaid")
+        .when(F.col("owed").isNull(), "no items")
+        .when(F.col("paid_brl") < F.col("owed_brl"), "underpaid")
+        .otherwise("overpaid")
+    )
+    compared = owed.join(paid, "order_id", "full").select("*", *amounts).where("owed_brl <> paid_brl")
+    difference = (F.col("paid_brl") - F.col("owed_brl")).cast(SUM_MONEY).alias("difference_brl")
+    return compared.join(status, "order_id", "left").select(
+        "order_id", "order_status", "owed_brl", "paid_brl", difference, issue.alias("issue")
+    )
+
+
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """Orders with exact repeats removed.
 

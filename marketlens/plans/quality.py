@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.exprs import sql_ratio as r
 from marketlens.operators import links
 from marketlens.operators import quality as ops
+from marketlens.operators.model import payment_reconciliation as reconcile_payments
 from marketlens.plans.common import load_model, with_model
 from marketlens.schemas import TABLE_NAMES, TABLES
 from marketlens.sources.tables import MarketTables, read_table
@@ -72,6 +73,12 @@ def orphan_audit(spark: SparkSession, folder: str) -> DataFrame:
     return links.orphan_audit(MarketTables.from_folder(spark, folder).by_name())
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments don't match their items plus freight."""
+    model = load_model(spark, folder)
+    return reconcile_payments(model.tables.orders, model.tables.order_items, model.payments_by_order)
+
+
 def _rule_sql(table: str, rule: str, violating: str) -> str:
     return (
         f"SELECT '{table}' AS table_name, '{rule}' AS rule, "
@@ -191,3 +198,20 @@ def _link_sql(key: str, table: str, partner: str) -> str:
 
 # Each link checked for itself, by searching the partner table for every row.
 ORPHAN_AUDIT_SQL = "\nUNION ALL\n".join(_link_sql(*link) for link in links.LINKS)
+
+# Items and payments of every order side by side, in whole cents.
+PAYMENT_RECONCILIATION_SQL = with_model(
+    """
+sides AS (
+    SELECT order_id, sum(price + freight_value) AS owed, NULL AS paid FROM order_items GROUP BY order_id
+    UNION ALL SELECT order_id, NULL, total_payment_value FROM payments_by_order
+),
+orders_seen AS (
+    SELECT order_id, sum(owed) AS owed, sum(paid) AS paid FROM sides GROUP BY order_id
+)
+SELECT s.order_id, (SELECT max(order_status) FROM market_orders o WHERE o.order_id = s.order_id) AS order_status,
+       CAST(coalesce(owed, 0) AS DECIMAL(20,2)) AS owed_brl, CAST(coalesce(paid, 0) AS DECIMAL(20,2)) AS paid_brl,
+       CAST(coalesce(paid, 0) - coalesce(owed, 0) AS DECIMAL(20,2)) AS difference_brl,
+       CASE WHEN paid IS NULL THEN 'unpaid' WHEN owed IS NULL THEN 'no items' WHEN paid < owed THEN 'underpaid' ELSE 'overpaid' END AS issue
+FROM orders_seen s WHERE coalesce(owed, 0) <> coalesce(paid, 0)"""
+)

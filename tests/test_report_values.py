@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import categories, cohorts, dashboard, delivery, quality, rfm, sellers, trend
+from marketlens.operators.model import payment_reconciliation
 from marketlens.schemas import TABLE_NAMES
 from marketlens.sources.results import read_result_csv, write_result_csv
 from tests.builders import D, T, customer, item, make_model, order, payment, product, review, seller
@@ -157,3 +158,24 @@ def test_result_files_are_read_back_with_inferred_types(spark, scratch_dir):
     back = read_result_csv(spark, f"{scratch_dir}/made")
     assert [kind for _, kind in back.dtypes] == ["string", "int", "double", "string"]
     assert rows(back) == [("007", 5, 12.5, "t"), ("a b", None, 0.1, None)]
+
+
+def test_payments_that_do_not_match(spark):
+    voucher = payment("over", 1, "voucher", "12.00")
+    model = make_model(
+        spark,
+        market_orders=[order(name, T(2017, 1, 1)) for name in ("even", "over", "under", "unpaid", "bare")],
+        order_items=[item(name, 1, "10.00", freight="1.00") for name in ("even", "over", "under", "unpaid", "lost")],
+        order_payments=[
+            voucher, voucher, payment("even", 1, "boleto", "11.00"), payment("under", 1, "boleto", "10.99"), payment("under", 2, "not_defined", "5.00"),
+            payment("bare", 1, "boleto", "3.00"),
+        ],
+    )
+    found = payment_reconciliation(model.tables.orders, model.tables.order_items, model.payments_by_order)
+    assert sorted(rows(found)) == [
+        ("bare", "delivered", D("0.00"), D("3.00"), D("3.00"), "no items"),
+        ("lost", None, D("11.00"), D("0.00"), D("-11.00"), "unpaid"),
+        ("over", "delivered", D("11.00"), D("12.00"), D("1.00"), "overpaid"),
+        ("under", "delivered", D("11.00"), D("10.99"), D("-0.01"), "underpaid"),
+        ("unpaid", "delivered", D("11.00"), D("0.00"), D("-11.00"), "unpaid"),
+    ]
