@@ -101,3 +101,23 @@ def category_summary(categories: DataFrame, k: int = 3) -> DataFrame:
         F.sum(F.when(F.col("__rn") <= k, F.col("pct_of_total_gmv"))).cast("decimal(10,2)").alias("top3_share"),
         F.count_if(F.col("avg_review_score") < 4.0).alias("low_review_categories"),
     )
+
+
+def installments_by_category(item_facts: DataFrame, products: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per category and number of installments: orders, merchandise value, value per order and share of the category's orders.
+
+    Lines are summed up per order and category first, so an order counts once in
+    each of its categories.  Orders without a payment are left out.
+    """
+    lines = item_facts.join(products.select("product_id", "category_en"), "product_id")
+    orders = lines.groupBy("order_id", F.col("category_en").alias("category")).agg(F.sum("price").alias("gmv"))
+    paid = orders.join(payments.select("order_id", F.col("max_installments").alias("installments")), "order_id")
+    per_plan = paid.groupBy("category", "installments").agg(F.count(F.lit(1)).alias("orders"), F.sum("gmv").cast(SUM_MONEY).alias("gmv_brl"))
+    return per_plan.select(
+        "category",
+        "installments",
+        "orders",
+        "gmv_brl",
+        ratio("gmv_brl", "orders", 2, 20).alias("aov_brl"),
+        ratio("orders * 100", "sum(orders) OVER (PARTITION BY category)", 1).alias("pct_of_orders"),
+    )

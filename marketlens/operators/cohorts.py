@@ -69,3 +69,29 @@ def cohort_pivot(retention: DataFrame, offsets: tuple[int, ...] = (1, 2, 3, 6, 9
 def cohort_matrix(pivot: DataFrame, offsets: tuple[int, ...] = (1, 2, 3, 6, 9, 12)) -> DataFrame:
     """The pivot's percentages relabelled M+1 ... M+12 for display."""
     return pivot.select("cohort", *[F.col(f"m{k}_pct").alias(f"M+{k}") for k in offsets])
+
+
+def seller_cohort_retention(items: DataFrame, clean_orders: DataFrame) -> DataFrame:
+    """Per month of a seller's first in-window sale and month offset: sellers still selling, and their share.
+
+    Sales are folded to one row per seller and month before anything else, so a
+    seller with very many lines is combined map-side.
+    """
+    orders = clean_orders.where("in_analysis_window").select("order_id", "purchase_month")
+    sales = items.select("order_id", "seller_id").join(orders, "order_id").select("seller_id", "purchase_month").distinct()
+    first = sales.groupBy("seller_id").agg(F.min("purchase_month").alias("cohort"))
+    offset = months_between_buckets("purchase_month", "cohort").cast("int").alias("months_since_first_sale")
+    active = sales.join(first, "seller_id").groupBy("cohort", offset).agg(F.count(F.lit(1)).alias("active_sellers"))
+    # Every seller is active at offset 0, so that cell is the cohort size.
+    size = F.max(F.when(F.col("months_since_first_sale") == 0, F.col("active_sellers"))).over(Window.partitionBy("cohort"))
+    return (
+        active.withColumn("cohort_sellers", size)
+        .select(
+            F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+            "months_since_first_sale",
+            "cohort_sellers",
+            "active_sellers",
+            ratio("active_sellers * 100", "cohort_sellers", 2).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since_first_sale")
+    )

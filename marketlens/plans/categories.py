@@ -26,6 +26,12 @@ def category_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return ops.category_ranking(category_revenue(spark, folder))
 
 
+def installments_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """How buyers of each category use installments."""
+    model = load_model(spark, folder)
+    return ops.installments_by_category(model.item_facts, model.products_clean, model.payments_by_order)
+
+
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """GMV share of the top three categories and the count reviewed below 4.0."""
     return ops.category_summary(category_revenue(spark, folder), 3)
@@ -98,3 +104,18 @@ SELECT CAST(sum(CASE WHEN rn <= 3 THEN pct_of_total_gmv END) AS DECIMAL(10,2)) A
        count(*) FILTER (WHERE avg_review_score < 4.0) AS low_review_categories
 FROM (SELECT *, row_number() OVER (ORDER BY gmv_brl DESC, category) AS rn FROM category_revenue)"""
 )
+
+# Orders and their value per category and number of installments.
+INSTALLMENTS_BY_CATEGORY_SQL = with_model(
+    f"""
+plans AS (
+    SELECT p.category_en AS category, b.max_installments AS installments, count(DISTINCT f.order_id) AS orders,
+           CAST(sum(f.price) AS DECIMAL(20,2)) AS gmv_brl
+    FROM item_facts f JOIN products_clean p ON f.product_id = p.product_id JOIN payments_by_order b ON f.order_id = b.order_id
+    GROUP BY ALL
+),
+totals AS (SELECT *, sum(orders) OVER (PARTITION BY category) AS all_orders FROM plans)
+SELECT category, installments, orders, gmv_brl, {r(c('gmv_brl'), '100 * orders', 2, 20)} AS aov_brl,
+       {r('100 * orders', 'all_orders', 1)} AS pct_of_orders
+FROM totals"""
+)

@@ -14,6 +14,12 @@ def cohort_base(spark: SparkSession, folder: str) -> DataFrame:
     return ops.cohort_base(load_model(spark, folder).orders_clean)
 
 
+def seller_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers still selling, per month of first sale and months since."""
+    model = load_model(spark, folder)
+    return ops.seller_cohort_retention(model.tables.order_items, model.orders_clean)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort and month offset: cohort size, active people, retention percentage."""
     return ops.cohort_retention(cohort_base(spark, folder))
@@ -81,3 +87,18 @@ COHORT_MATRIX_SQL = with_model(
     )
     + "\nFROM cohort_retention GROUP BY 1 ORDER BY 1"
 )
+
+# Sellers by month of first sale, and those that sold in each later month.
+SELLER_COHORT_RETENTION_SQL = with_model(
+    f"""
+sales AS (
+    SELECT DISTINCT i.seller_id, o.purchase_month AS month
+    FROM order_items i JOIN orders_clean o ON i.order_id = o.order_id WHERE o.in_analysis_window
+),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY seller_id) AS cohort FROM sales),
+sizes AS (SELECT cohort, count(DISTINCT seller_id) AS cohort_sellers FROM cohorts GROUP BY cohort),
+active AS (SELECT cohort, month, count(*) AS active_sellers FROM cohorts GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since_first_sale,
+       cohort_sellers, active_sellers, {r('100 * active_sellers', 'cohort_sellers', 2)} AS retention_pct
+FROM active JOIN sizes USING (cohort) ORDER BY cohort, month"""
+)

@@ -179,3 +179,26 @@ def test_payments_that_do_not_match(spark):
         ("under", "delivered", D("11.00"), D("10.99"), D("-0.01"), "underpaid"),
         ("unpaid", "delivered", D("11.00"), D("0.00"), D("-11.00"), "unpaid"),
     ]
+
+
+def test_installments_of_a_category(spark):
+    model = make_model(
+        spark,
+        market_orders=[order(f"o{n}", T(2017, 3, 1)) for n in range(4)],
+        customers=[customer(f"c-o{n}", f"p{n}") for n in range(4)],
+        products=[product("p1"), product("p2", None)],
+        order_items=[item("o0", 1, "10.00"), item("o0", 2, "5.00"), item("o0", 3, "1.00", product="p2"), item("o1", 1, "20.00"), item("o2", 1, "0.05"), item("o3", 1, "9.00")],
+        order_payments=[payment("o0", 1, "credit_card", "16.00", 3), payment("o1", 1, "credit_card", "20.00", 3), payment("o2", 1, "boleto", "0.05", 0)],
+    )
+    found = categories.installments_by_category(model.item_facts, model.products_clean, model.payments_by_order)
+    assert sorted(rows(found)) == [
+        ("cat_a_en", 0, 1, D("0.05"), D("0.05"), D("33.3")),
+        ("cat_a_en", 3, 2, D("35.00"), D("17.50"), D("66.7")),
+        ("unknown", 3, 1, D("1.00"), D("1.00"), D("100.0")),
+    ]
+
+
+def test_sellers_that_keep_selling(model):
+    # One seller began in January and sold again in February; two others began in February.
+    found = cohorts.seller_cohort_retention(model.tables.order_items, model.orders_clean)
+    assert rows(found) == [("2017-01", 0, 1, 1, D("100.00")), ("2017-01", 1, 1, 1, D("100.00")), ("2017-02", 0, 2, 2, D("100.00"))]
