@@ -16,8 +16,10 @@ size-aware:
 Candidates are first held against each other by the bits of a short signature,
 which bound what they can share, and then compared in full.  Within a list, members first meet one common
 partner, so that a group of near copies becomes one component in linear time;
-then every pair that still lies in different components is compared.  No list
-is cut and no pair is skipped but those already connected.
+then every pair that still lies in different components is compared.  Long lists
+are compared in blocks, each of which gives only the links that connect its
+members, not all similar pairs.  No list is cut and no pair is skipped but those
+already connected.
 
 Defined results: a text with fewer than five words has its whole word sequence
 as its one shingle; NULL and empty texts have no shingles and no links.
@@ -26,7 +28,7 @@ as its one shingle; NULL and empty texts have no shingles and no links.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -49,6 +51,8 @@ SIGNATURE_BITS = 4096
 # Members of inverted lists up to this size are paired by a join; longer lists are compared in blocks.
 SHORT_LIST = 16
 BLOCK_MEMBERS = 1024
+# Blocks of large sets have fewer members, so that about this many shingles fit.
+BLOCK_SHINGLES = 1 << 20
 # Members that are held against a block at once.
 SLICE_MEMBERS = 8
 # Bits of the filter that tells which documents the comparison needs.
@@ -240,49 +244,70 @@ def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return bound.where("100 * i >= 80 * (na + nb - i)").select("a", "b")
 
 
-def _possible_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-    """Pairs of a block of an inverted list that may be similar enough (see ``_possible``) and are not connected yet."""
-    cids, sizes, roots, parts = (members[name].to_numpy() for name in ("cid", "n", "root", "part"))
-    bits = members["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(cids), -1)
+def _possible_in_block(
+    bits: np.ndarray, sizes: np.ndarray, roots: np.ndarray, parts: np.ndarray, low: int, high: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few members of a block at a time: these, all they are held against, and which of those may be similar enough.
+
+    See ``_possible``; members that have the same root when their turn comes are left out.
+    """
     set_bits = np.bitwise_count(bits).sum(1, dtype=np.int64)
-    first, second = (np.flatnonzero(parts == part.as_py()) for part in key[1:])
-    if key[1] == key[2]:
+    first, second = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
+    if low == high:
         # Most members are connected already; the others are held against all.
         held, counts = np.unique(roots, return_counts=True)
         first = np.flatnonzero(roots != held[counts.argmax()])
-    found = []
     for start in range(0, len(first), SLICE_MEMBERS):
         a = first[start : start + SLICE_MEMBERS]
         common = np.bitwise_count(bits[a, None] & bits[None, second]).sum(2, dtype=np.int64)
         shared = np.minimum((sizes[a] - set_bits[a])[:, None], sizes[second] - set_bits[second]) + common
         similar = 100 * shared >= 80 * (sizes[a][:, None] + sizes[second] - shared)
-        row, column = np.nonzero(similar & (roots[a][:, None] != roots[second]))
-        found.append(np.sort(np.stack([cids[a[row]], cids[second[column]]]), axis=0))
-    a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        yield a, second, similar & (roots[a][:, None] != roots[second])
+
+
+def _open_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    """Those members of a block that may be similar enough to one they are not connected with."""
+    bits = members["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+    sizes, roots, parts = (members[name].to_numpy() for name in ("n", "root", "part"))
+    is_open = np.zeros(len(members), bool)
+    for a, second, possible in _possible_in_block(bits, sizes, roots, parts, key[1].as_py(), key[2].as_py()):
+        is_open[a] |= possible.any(1)
+        is_open[second] |= possible.any(0)
+    return members.select(["key", "low", "high", "part", "cid", "root"]).filter(pa.array(is_open))
+
+
+def _links_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    """Links that connect all similar members of a block: fewer than it has members."""
+    lists = members["shingles"].combine_chunks()
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
+    sets = [values[start:end] for start, end in zip(ends[:-1], ends[1:])]
+    cids, parts, roots = members["cid"].to_numpy(), members["part"].to_numpy(), members["root"].to_numpy().copy()
+    links = []
+    blocks = _possible_in_block(np.stack([*map(signature, sets)]), np.diff(ends), roots, parts, key[1].as_py(), key[2].as_py())
+    for slice_members, second, possible in blocks:
+        for one, partners in zip(slice_members, possible):
+            left = second[partners]
+            while len(left := left[roots[left] != roots[one]]):
+                other, left = left[0], left[1:]
+                shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                if 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
+                    links.append(sorted((cids[one], cids[other])))
+                    roots[roots == roots[other]] = roots[one]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
-def _open_pairs(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of members of the same inverted list that are not connected yet and may be similar enough."""
-    sized = reliable_checkpoint(rows.join(rows.groupBy("key").agg(F.count("cid").alias("members")), "key"))
-    short = sized.where(F.col("members") <= SHORT_LIST)
-    others = short.select("key", F.col("cid").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    pairs = short.withColumnRenamed("cid", "a").join(others, "key").where(f"a < b AND root != other_root AND {SIMILAR_SIZE}")
+def _sets_of(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``cid`` and all shingle hashes of the classes in ``members`` (``cid``)."""
+    return reliable_checkpoint(_whole_sets(docs, members.distinct().join(classes.select("cid", "set_key", "first_doc"), "cid")))
 
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    dealt = sized.where(F.col("members") > SHORT_LIST).withColumn("part", F.pmod(F.hash("cid"), blocks))
-    # Every two blocks of a list meet once.
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(classes.select("cid", "signature"), "cid")
-    groups = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")).groupBy("key", "low", "high")
-    long = groups.applyInArrow(_possible_in_block, "a long, b long")
-    return _possible(pairs.select("a", "b").distinct(), classes).union(long).distinct()
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("cid"))
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those pairs of classes (``a``, ``b``) whose sets are similar enough."""
-    pairs = reliable_checkpoint(pairs)
-    members = pairs.select(F.explode(F.array("a", "b")).alias("cid")).distinct()
-    sets = reliable_checkpoint(_whole_sets(docs, members.join(classes.select("cid", "set_key", "first_doc"), "cid")))
     first = sets.select(F.col("cid").alias("a"), F.col("shingles").alias("sa"))
     second = sets.select(F.col("cid").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -290,6 +315,34 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return compared.where("100 * i >= 80 * (s - i)").select("a", "b")
 
 
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those pairs of classes (``a``, ``b``) whose sets are similar enough, after reading the sets again."""
+    pairs = reliable_checkpoint(pairs)
+    return _similar(pairs, _sets_of(_ends(pairs), classes, docs))
+
+
+def _remaining_links(rows: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links that connect all similar members of the same inverted list that are not connected yet."""
+    totals = rows.groupBy("key").agg(F.count("cid").alias("members"), F.sum("n").alias("total"))
+    sized = reliable_checkpoint(rows.join(totals, "key"))
+    short = sized.where(F.col("members") <= SHORT_LIST)
+    others = short.select("key", F.col("cid").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+    pairs = short.withColumnRenamed("cid", "a").join(others, "key").where(f"a < b AND root != other_root AND {SIMILAR_SIZE}")
+    pairs = reliable_checkpoint(_possible(pairs.select("a", "b").distinct(), classes))
+
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("total") / BLOCK_SHINGLES)).cast("int")
+    dealt = sized.where(F.col("members") > SHORT_LIST).withColumn("part", F.pmod(F.hash("cid"), blocks))
+    # Every two blocks of a list meet once.
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(classes.select("cid", "signature"), "cid")
+    met = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    found = met.groupBy("key", "low", "high").applyInArrow(_open_in_block, "key long, low int, high int, part int, cid long, root long")
+    found = reliable_checkpoint(found)
+
+    sets = _sets_of(_ends(pairs).union(found.select("cid")), classes, docs)
+    links = found.join(sets, "cid").groupBy("key", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+    return _similar(pairs, sets).union(links).distinct()
+
+
 def _with_roots(lists: DataFrame, links: DataFrame) -> DataFrame:
     """Rows of inverted lists whose key still joins several components, with the component of each row."""
     roots = connected_components(links).withColumnRenamed("node", "cid")
@@ -341,9 +394,9 @@ def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     links = None
     rows = lists.withColumn("root", F.col("cid"))
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        """The links so far, and those among new pairs."""
-        found = stored_alone(lambda: _linked(pairs, classes, docs))
+    def with_new(build: Callable[[], DataFrame]) -> DataFrame:
+        """The links so far, and new ones."""
+        found = stored_alone(build)
         return found if links is None else links.union(found)
 
     for turn in range(STAR_ROUNDS):
@@ -351,9 +404,9 @@ def similar_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         hubs = rows.groupBy("key").agg(hub.alias("hub")).select("key", "hub.cid", "hub.n", "hub.root").toDF("key", "hub", "m", "hub_root")
         pairs = rows.join(hubs, "key").where(f"root != hub_root AND {SIMILAR_SIZE}")
         pairs = pairs.select(F.least("cid", "hub").alias("a"), F.greatest("cid", "hub").alias("b")).distinct()
-        links = compared(_possible(pairs, classes))
+        links = with_new(lambda: _linked(_possible(pairs, classes), classes, docs))
         rows = stored_alone(lambda: _with_roots(lists, links))
-    return documents, classes, compared(stored_alone(lambda: _open_pairs(rows, classes)))
+    return documents, classes, with_new(lambda: _remaining_links(rows, classes, docs))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
