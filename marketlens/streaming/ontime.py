@@ -63,7 +63,8 @@ def start_monitor(
 
     def save(rates: DataFrame, batch: int) -> None:
         version = new_version(f"{out}/rates", f"batch{batch}")
-        rates.coalesce(1).write.parquet(version)
+        # Only the finished rates come together in one task, not the work and state that lead to them.
+        rates.repartition(1).write.parquet(version)
         mark_complete(spark, version)
 
     writer = weekly_on_time_rates(files.parquet(orders), customers).writeStream.outputMode("complete").foreachBatch(save)

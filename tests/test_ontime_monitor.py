@@ -72,3 +72,14 @@ def test_a_batch_that_fails_is_neither_lost_nor_counted_twice(spark, scratch_dir
     assert current_rates(spark, out).collect() == before != [Row(*row) for row in EXPECTED]
     start_monitor(spark, incoming, customers, out).awaitTermination()
     assert {tuple(row) for row in current_rates(spark, out).collect()} == EXPECTED
+
+
+def test_counts_are_kept_by_many_tasks(spark, scratch_dir, customers):
+    arrive(spark, f"{scratch_dir}/incoming", some_orders())
+    monitor = start_monitor(spark, f"{scratch_dir}/incoming", customers, f"{scratch_dir}/monitor")
+    monitor.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(monitor.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One stage remembers the orders, the other keeps the counts.
+    assert [stage.numTasks for stage in stages if stage].count(partitions) == 2
