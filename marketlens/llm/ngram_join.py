@@ -265,15 +265,21 @@ def _possible_in_block(
         yield a, second, similar & (roots[a][:, None] != roots[second])
 
 
-def _open_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-    """Those members of a block that may be similar enough to one they are not connected with."""
+def _near_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    """Pairs that join all members of a block that may be similar enough and are not connected yet: fewer than it has members."""
     bits = members["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
-    sizes, roots, parts = (members[name].to_numpy() for name in ("n", "root", "part"))
-    is_open = np.zeros(len(members), bool)
-    for a, second, possible in _possible_in_block(bits, sizes, roots, parts, key[1].as_py(), key[2].as_py()):
-        is_open[a] |= possible.any(1)
-        is_open[second] |= possible.any(0)
-    return members.select(["key", "low", "high", "part", "cid", "root"]).filter(pa.array(is_open))
+    cids, sizes, roots, parts = (members[name].to_numpy() for name in ("cid", "n", "root", "part"))
+    groups, found = np.arange(len(cids)), [np.empty((2, 0), np.int64)]
+    for slice_members, second, possible in _possible_in_block(bits, sizes, roots, parts, key[1].as_py(), key[2].as_py()):
+        for one, partners in zip(slice_members, possible):
+            left = second[partners]
+            left = left[groups[left] != groups[one]]
+            if len(left):
+                joined, at = np.unique(groups[left], return_index=True)
+                found.append(np.stack([np.full(len(at), cids[one]), cids[left[at]]]))
+                groups[np.isin(groups, joined)] = groups[one]
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def _links_in_block(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
@@ -321,25 +327,39 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     return _similar(pairs, _sets_of(_ends(pairs), classes, docs))
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """Rows of lists with the number of members of their list and the size of all their sets."""
+    return reliable_checkpoint(rows.join(rows.groupBy("key").agg(F.count("cid").alias("members"), F.sum("n").alias("total")), "key"))
+
+
+def _in_blocks(sized: DataFrame, blocks: Column) -> DataFrame:
+    """Members of lists dealt into so many blocks, of which every two (``low``, ``high``) meet once."""
+    dealt = sized.withColumn("blocks", F.ceil(blocks).cast("int")).withColumn("part", F.pmod(F.hash("cid"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+
+
 def _remaining_links(rows: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links that connect all similar members of the same inverted list that are not connected yet."""
-    totals = rows.groupBy("key").agg(F.count("cid").alias("members"), F.sum("n").alias("total"))
-    sized = reliable_checkpoint(rows.join(totals, "key"))
+    """Links that connect all similar members of the same inverted list that are not connected yet.
+
+    Members of long lists are first put into groups, outside which they have no
+    possible partner, so that each set is compared in one group and not in every list.
+    """
+    sized = _sized(rows)
     short = sized.where(F.col("members") <= SHORT_LIST)
     others = short.select("key", F.col("cid").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
     pairs = short.withColumnRenamed("cid", "a").join(others, "key").where(f"a < b AND root != other_root AND {SIMILAR_SIZE}")
     pairs = reliable_checkpoint(_possible(pairs.select("a", "b").distinct(), classes))
 
-    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    dealt = sized.where(F.col("members") > SHORT_LIST).withColumn("part", F.pmod(F.hash("cid"), blocks))
-    # Every two blocks of a list meet once.
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).join(classes.select("cid", "signature"), "cid")
-    met = met.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-    found = met.groupBy("key", "low", "high").applyInArrow(_open_in_block, "key long, low int, high int, part int, cid long, root long")
-    found = reliable_checkpoint(found)
+    met = _in_blocks(sized.where(F.col("members") > SHORT_LIST), F.col("members") / BLOCK_MEMBERS)
+    met = met.join(classes.select("cid", "signature"), "cid")
+    near = met.groupBy("key", "low", "high").applyInArrow(_near_in_block, "a long, b long")
+    groups = connected_components(near).toDF("cid", "key").join(rows.select("cid", "n", "root").distinct(), "cid")
+    groups = _sized(groups)
 
-    sets = _sets_of(_ends(pairs).union(found.select("cid")), classes, docs)
-    links = found.join(sets, "cid").groupBy("key", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+    sets = _sets_of(_ends(pairs).union(groups.select("cid")), classes, docs)
+    met = _in_blocks(groups, F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("total") / BLOCK_SHINGLES)).join(sets, "cid")
+    links = met.groupBy("key", "low", "high").applyInArrow(_links_in_block, "a long, b long")
     return _similar(pairs, sets).union(links).distinct()
 
 
