@@ -9,10 +9,15 @@ single file in its table's row order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
+from marketlens.sources.csv_records import csv_records
+from marketlens.sources.versions import Files
+
 _DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 # A record: text outside quotes up to a line break, and anything inside quotes.
 _RECORD = r"""(?:[^"\n]++|"[^"]*+")++"""
@@ -73,21 +78,24 @@ def result_lines(spark: SparkSession, path: str) -> DataFrame:
     return records.where("line_no > 0").select(F.col("line_no").cast("long").alias("line_no"), "line")
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, whole_file_bytes: int = 64 << 20) -> DataFrame:
     """Read a raw header CSV into a fixed schema, binding columns by position.
 
     Quoted fields may hold line breaks and doubled quotes; an empty quoted
     field stays an empty string; a value that does not fit its type stops the
-    read.  ``multiLine`` makes each file one split, which suits the
-    single-file exports this reader is meant for.
+    read.  One task reads a file of up to ``whole_file_bytes``; larger ones are
+    read in parts (``marketlens.sources.csv_records``).
     """
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
+    options = {
+        **_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000", "emptyValue": "", "enforceSchema": "true",
+    }
+    reader = spark.read.schema(schema).options(**options)
+    sizes = Files(spark, path).sizes(path)
+    large = [file for file, size in sizes.items() if size > whole_file_bytes]
+    if not large:
+        return reader.csv(path)
+    others = [file for file in sizes if file not in large]
+    parts = [reader.csv(others)] if others else []
+    for file in large:
+        parts.append(csv_records(spark, file).select(F.from_csv("value", schema.simpleString(), options).alias("row")).select("row.*"))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,9 +9,12 @@ push filters and column pruning straight into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import TABLES
+from marketlens.sources.results import read_typed_csv
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,6 +39,11 @@ def read_table(spark: SparkSession, folder: str, name: str, typed: bool = True)
     return reader.parquet(path)
 
 
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from its CSV export in ``folder`` into its declared schema."""
+    return read_typed_csv(spark, csv_path(folder, name), TABLES[name].schema)
+
+
 class MarketTables:
     """The nine raw tables of one marketplace snapshot, read lazily on first use.
 
@@ -57,9 +65,16 @@ class MarketTables:
         "geolocation": "geolocation",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        overrides: dict[str, DataFrame] | None = None,
+        read: Callable[[SparkSession, str, str], DataFrame] = read_table,
+    ):
         self.spark = spark
         self.folder = folder
+        self._read = read
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     @classmethod
@@ -74,23 +89,17 @@ class MarketTables:
         Columns bind by position; quoted line breaks and doubled quotes are
         kept; a value that does not fit its type stops the read.
         """
-        from marketlens.sources.results import read_typed_csv
-
-        frames = {
-            name: read_typed_csv(spark, csv_path(folder, name), TABLES[name].schema)
-            for name in cls.NAMES.values()
-        }
-        return cls(spark, folder, frames)
+        return cls(spark, folder, read=read_csv_table)
 
     def replace(self, **frames: DataFrame) -> "MarketTables":
         """A copy with some tables replaced, keyed by attribute name (e.g. ``category_translation``)."""
         merged = {self.NAMES[k]: v for k, v in frames.items()}
-        return MarketTables(self.spark, self.folder, {**self._frames, **merged})
+        return MarketTables(self.spark, self.folder, {**self._frames, **merged}, self._read)
 
     def table(self, name: str) -> DataFrame:
         """The table with source name ``name``."""
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            self._frames[name] = self._read(self.spark, self.folder, name)
         return self._frames[name]
 
     def __getattr__(self, attr: str) -> DataFrame:

@@ -29,6 +29,13 @@ class Files:
     def matching(self, pattern: str) -> list[str]:
         return sorted(str(found.getPath()) for found in self.fs.globStatus(self._path(pattern)) or [])
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """Bytes of every data file in a folder, or of a single file; names that begin with ``_`` or ``.`` are no data."""
+        places = self.fs.globStatus(self._path(folder)) or []
+        files = [file for place in places for file in (self.fs.listStatus(place.getPath()) if place.isDirectory() else [place])]
+        found = {str(file.getPath()): file.getLen() for file in files if file.isFile()}
+        return {path: size for path, size in found.items() if path.rpartition("/")[2][0] not in "_."}
+
     def described(self, folder: str) -> list[str]:
         """Path, size and time of change of every file under a folder, or of a single file."""
         found, files = [], self.fs.listFiles(self._path(folder), True)

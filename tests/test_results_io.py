@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from marketlens.schemas import CUSTOMERS
@@ -63,3 +64,27 @@ def test_csv_folder_loads_all_tables_with_types(spark, scratch_dir):
     (rev,) = tables.order_reviews.collect()
     assert rev.review_comment_message == 'ok, "great"' and rev.review_comment_title is None
     assert tables.orders.schema == TABLES["market_orders"].schema
+
+
+def test_large_csv_is_read_in_parts_with_the_same_rows(spark, scratch_dir):
+    schema = StructType([StructField(name, StringType()) for name in ("id", "note", "last")]).add("amount", DecimalType(10, 2))
+    # Made-up notes: quotes, commas and line breaks at every distance, some longer than a part, some like other records.
+    notes = ["", '""', "plain", '5" wide', '"a ""b"" c"', '"x\ny"', '"\n\n"', '"1,2\n3,""4""\r\n5"', '"ends with ""\n"" begins"', '","', '"' + "long\n" * 50 + '"']
+    records = [f"{n},{notes[n * 7 % 11]},{notes[n * n % 11]},{n}.50" for n in range(60)]
+    whole, small = spark.conf.get("spark.sql.files.maxPartitionBytes"), 101
+    for end in ("\n", "\r\n"):
+        path = f"{scratch_dir}/notes{len(end)}.csv"
+        with open(path, "w", encoding="utf-8-sig", newline="") as handle:
+            handle.write(end.join(["id,note,last,amount", *records[:30], "", *records[30:]]) + end)
+        expected = sorted(map(repr, read_typed_csv(spark, path, schema).collect()))
+        assert len(expected) == 60
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small)
+        try:
+            parts = read_typed_csv(spark, path, schema, whole_file_bytes=small)
+            assert sorted(map(repr, parts.collect())) == expected
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    with open(path, "a", encoding="utf-8", newline="") as handle:
+        handle.write("61,a,b,no number\r\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD|Malformed"):
+        read_typed_csv(spark, path, schema, whole_file_bytes=small).collect()
