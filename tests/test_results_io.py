@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from marketlens.schemas import CUSTOMERS
@@ -88,3 +89,22 @@ def test_large_csv_is_read_in_parts_with_the_same_rows(spark, scratch_dir):
         handle.write("61,a,b,no number\r\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|Malformed"):
         read_typed_csv(spark, path, schema, whole_file_bytes=small).collect()
+
+
+def test_large_csv_is_read_by_many_tasks_of_one_or_more_parts(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/readings.csv", StructType([StructField("id", StringType()), StructField("place", StringType())])
+    places = ["plain", "two\nlines", "a,b\n\n"]
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("id,place\n" + "".join(f'{n},"{places[n % 3]}"\n' for n in range(300)))
+    settings = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        for most in (1000, 5):
+            spark.conf.set("spark.sql.files.maxPartitionNum", most)
+            rows = read_typed_csv(spark, path, schema, whole_file_bytes=200)
+            assert sorted((int(r.id), r.place) for r in rows.collect()) == [(n, places[n % 3]) for n in range(300)]
+            assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for name in (*settings, "spark.sql.files.maxPartitionNum"):
+            spark.conf.unset(name)
