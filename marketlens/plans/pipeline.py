@@ -144,16 +144,29 @@ def build_clean_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_stage(model: OrderModel, out: str) -> None:
-    """Write the patched lookup and the six cleaning views under ``out`` (concurrently)."""
+    """Write the patched lookup and the six cleaning views under ``out``.
+
+    A view that others are built on is written before them, and they read its
+    written rows instead of computing them again.  Writes that don't need each
+    other run concurrently.
+    """
     spark = model.tables.spark
-    writes = {
-        "category_translation": lambda: model.translation.write.mode("overwrite").parquet(
-            table_path(out, "category_translation")
-        )
-    }
-    for name, df in model.views().items():
-        writes[name] = lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{out}/views/{name}.parquet")
-    run_together(spark, writes, publish_parallelism(spark))
+
+    def write(model: OrderModel, *names: str) -> OrderModel:
+        """Write some views; returns the model with its other views built on the written rows."""
+
+        def save(name: str) -> DataFrame:
+            path = table_path(out, "category_translation") if name == "translation" else f"{out}/views/{name}.parquet"
+            views[name].write.mode("overwrite").parquet(path)
+            return spark.read.schema(views[name].schema).parquet(path)
+
+        views = {"translation": model.translation, **model.views()}
+        saves = {name: (lambda name=name: save(name)) for name in names}
+        return model.with_views(**run_together(spark, saves, publish_parallelism(spark)))
+
+    model = write(model, "translation", "orders_clean", "payments_by_order")
+    model = write(model, "order_lifecycle", "products_clean")
+    write(model.with_views(order_items_only_lifecycle=model.order_lifecycle), "order_satisfaction", "geolocation_centroids")
 
 
 def register_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,16 +7,18 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG
-from marketlens.operators.model import SATISFACTION_COLUMNS
+from marketlens.operators.model import SATISFACTION_COLUMNS, OrderModel
 from marketlens.operators.quality import ValidationError
 from marketlens.plans import jobs, pipeline, reports
 from marketlens.plans.common import load_model
 from marketlens.sources.catalog import save_table
 from marketlens.sources.tables import read_table
 from marketlens.sources.versions import latest_version
+from tests.builders import T, customer, item, make_tables, order, payment, product, review, write_tables
 from tests.conftest import data_root
 
 
@@ -59,6 +61,50 @@ def test_publish_writes_eleven_files_with_headers(spark, small, scratch_dir):
     assert _files(scratch_dir) == first
 
 
+@pytest.fixture
+def sources(monkeypatch):
+    """Per written Parquet dataset, filled as it is written: the datasets its rows are read from."""
+    found, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        found[os.path.basename(path)] = {file.split("/")[-2].removesuffix(".parquet") for file in self._df.inputFiles()}
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
+def odd_rows() -> dict[str, list[dict]]:
+    """Made-up tables with repeated rows, missing values and rows without a partner."""
+    return {
+        "market_orders": [order("o1", T(2017, 3, 1), delivered=T(2017, 3, 5))] * 2
+        + [order("o2", T(2017, 4, 2)), order("o3", T(2019, 1, 1), "nobody"), order("o4", T(2018, 1, 1), status=None)],
+        "customers": [customer("c-o1", "ann"), customer("c-o2", "bob", None), customer("c-o4", "ann", "")],
+        "products": [product("p1"), product("p2", None), product("p3", "pc_gamer"), product("p4", "no_such_category")],
+        "order_items": [item("o1", 1, "10.00"), item("o1", 2, "5.50", "s2"), item("o9", 1, "1.00")],
+        "order_payments": [payment("o1", 1, "voucher", "10.00")] * 2 + [payment("o4", 1, "not_defined", "0.00")],
+        "order_reviews": [review("r1", "o1", 2, T(2017, 3, 6)), review("r2", "o1", 5, T(2017, 3, 7)), review("r3", "o2", 9, T(2017, 5, 1))],
+        "geolocation": [],
+    }
+
+
+def test_clean_views_are_built_on_written_ones(spark, scratch_dir, sources):
+    folder, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "clean")
+    tables = make_tables(spark, **odd_rows())
+    write_tables(spark, folder, **odd_rows(), category_translation=[])
+    model = load_model(spark, folder)
+    pipeline.write_clean_stage(model, out)
+    assert sources["order_lifecycle.parquet"] == {"orders_clean", "payments_by_order", "order_items"}
+    assert sources["order_satisfaction.parquet"] == {"order_lifecycle", "order_reviews"}
+    assert sources["products_clean.parquet"] == {"category_translation", "products"}
+
+    # The written rows are those of the views that are computed from the tables alone.
+    for name, expected in OrderModel(tables.replace(category_translation=model.tables.category_translation)).views().items():
+        written = spark.read.parquet(f"{out}/views/{name}.parquet")
+        assert written.columns == expected.columns
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, expected.collect())), name
+
+
 def test_refresh_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
     root = os.path.join(scratch_dir, "refresh")
     real_publish = pipeline.publish
