refresh_after_stop: count column statistics in one read of each table

Symptom: After staging the tables, the load stage of a refresh read every staged table twice for the column statistics: once for NULLs and rows, once for distinct values.
Evidence: On tables with 16,500 orders, refresh_after_stop read 1,343,259 rows, 532,000 of them for these statistics, which took up to 151 MB of memory in a task and 91 stages (counted in a run of refresh_from_csv, which has the same step).
Fix: The rows of each distinct value of a column, NULL included, are counted once, and all three figures come from these counts. Columns are grouped by number instead of by name.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1706 -> 1130 s, shuffle 5.67 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 6.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 6116 -> 4111 s, shuffle 32.15 -> 26.05 GB, spill 2.34 -> 2.38 GB, read 44.13 -> 37.01 GB, longest task 100 -> 74 s, peak JVM execution memory of a task 884 -> 872 MB; with hot keys, at 1 GB of input CPU 1791 -> 1366 s, shuffle 5.61 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 6.11 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -147,41 +147,29 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def column_statistics(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs and the exact number of distinct non-NULL values.
 
-    Each table is unpivoted to (column, value) pairs so that every distinct
-    count is one shuffle-friendly group-by of (column, value) rather than one
-    expanded aggregate per column.
+    Each table is read once and unpivoted to (column, value) pairs.  The number
+    of rows per distinct pair, NULL included, gives all three figures by
+    shuffle-friendly group-bys rather than one expanded aggregate per column.
     """
-    parts = []
+    spark = next(iter(tables.values())).sparkSession
+    # Columns go by their place in this list, which keeps the many pairs short.
+    columns = [(name, column) for name, df in tables.items() for column in df.columns]
+    # A pair without rows for each column, so that those of an empty table are listed too.
+    parts = [spark.range(0, len(columns), 1, 1).selectExpr("int(id) AS place", "string(NULL) AS value", "0L AS n")]
     for name, df in tables.items():
-        cols = df.columns
         pairs = df.select(
             F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+                F.array(*[F.struct(F.lit(columns.index((name, c))).alias("place"), F.col(c).cast("string").alias("value")) for c in df.columns])
             ).alias("p")
-        ).select("p.column_name", "p.value")
-        distinct_values = (
-            pairs.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("__k"))
-            .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("distinct_values"))
-        )
-        nulls = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)],
-        )
-        stacked = ", ".join(f"'{c}', __n{i}" for i, c in enumerate(cols))
-        per_column = nulls.selectExpr("rows", f"stack({len(cols)}, {stacked}) AS (column_name, nulls)")
-        parts.append(
-            per_column.join(distinct_values, "column_name", "left").select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("rows").cast("long"),
-                F.col("nulls").cast("long"),
-                F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        ).select("p.place", "p.value")
+        parts.append(pairs.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("place").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name")) for name, column in columns])
+    return counts.select(F.get(names, F.col("place")).alias("of"), "*").select("of.*", "rows", "nulls", "distinct_values")
 
 
 def window_coverage(clean_orders: DataFrame) -> DataFrame:

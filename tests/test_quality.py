@@ -47,3 +47,18 @@ def test_null_key_counts_as_violation(spark):
     df = spark.createDataFrame([("a", 1), (None, 1), ("a", None), ("b", 2)], "order_id string, payment_sequential int")
     (row,) = quality.key_violations(df, ("order_id", "payment_sequential")).collect()
     assert row.violations == 2
+
+
+def test_statistics_read_each_table_once(spark, scratch_dir):
+    # Made-up buyers: a repeated row, and missing, empty and blank text.
+    buyers = [customer("c1", "ann"), customer("c1", "ann"), customer("c2", "bob", None), customer("c3", None, ""), customer("c4", "ann", " ")]
+    folder = write_tables(spark, scratch_dir, customers=buyers, sellers=[])
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("customers", "sellers")}
+    report = quality.column_statistics(tables)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == len(tables)
+    found = {(r.table_name, r.column_name): (r.rows, r.nulls, r.distinct_values) for r in report.collect()}
+    assert set(found) == {(name, column) for name, df in tables.items() for column in df.columns}
+    assert found["customers", "customer_id"] == (5, 0, 4)
+    assert found["customers", "customer_unique_id"] == (5, 1, 2)
+    assert found["customers", "customer_state"] == (5, 1, 3)
+    assert found["sellers", "seller_id"] == (0, 0, 0)
