load_raw_tables: count rows and broken rules while staging the tables

Symptom: After writing the staging copies, load_raw_tables read all of them again to count rows, missing values and values out of range, and the keyed tables once more for repeated keys.
Evidence: On tables with 266,204 rows in all it read 875,221 rows, 342,761 of them for the report.
Fix: Rows and broken rules are observed as the copies are written. Only key columns are read again, to find repeated keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 722 -> 533 s, shuffle 1.62 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.97 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 3176 -> 2933 s, shuffle 8.32 -> 8.40 GB, spill 1.35 -> 1.39 GB, read 21.63 -> 11.95 GB, longest task 102 -> 110 s, peak JVM execution memory of a task 1174 -> 872 MB; with hot keys, at 1 GB of input CPU 683 -> 587 s, shuffle 1.61 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.schemas import TABLES, TableSpec
@@ -95,23 +95,31 @@ def raise_on_violations(report: DataFrame) -> None:
         raise ValidationError(f"raw tables break their rules: {details}")
 
 
-def load_summary(df: DataFrame, table: str) -> DataFrame:
-    """Per table: rows read and rows breaking the not-null, key and domain rules."""
+def row_summary(table: str) -> list[Column]:
+    """Aggregates over the rows of ``table``: their number, and how many break its not-null and its domain rules."""
     spec = TABLES[table]
-    req = [F.col(c).isNull() for c in spec.required]
-    dom = [F.coalesce(F.expr(p), F.lit(False)) for _, p in spec.domain]
-    row_level = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(reduce(lambda a, b: a | b, req)).alias("null_violations") if req else F.lit(0).cast("long").alias("null_violations"),
-        F.count_if(reduce(lambda a, b: a | b, dom)).alias("domain_violations") if dom else F.lit(0).cast("long").alias("domain_violations"),
-    )
+    broken = {
+        "null_violations": [F.col(c).isNull() for c in spec.required],
+        "domain_violations": [F.coalesce(F.expr(p), F.lit(False)) for _, p in spec.domain],
+    }
+    counts = [F.count_if(reduce(lambda a, b: a | b, tests, F.lit(False))).alias(name) for name, tests in broken.items()]
+    return [F.count(F.lit(1)).alias("rows"), *counts]
+
+
+def load_summary(df: DataFrame, table: str, counted: dict[str, int] | None = None) -> DataFrame:
+    """Per table: rows read and rows breaking the not-null, key and domain rules.
+
+    ``counted`` holds the values of ``row_summary`` if an earlier pass over the
+    rows has observed them; then only the key is read.
+    """
+    spec = TABLES[table]
+    if counted is None:
+        row_level = df.agg(*row_summary(table))
+    else:
+        row_level = df.sparkSession.range(0, 1, 1, 1).select(*[F.lit(n).cast("long").alias(name) for name, n in counted.items()])
     keys = key_violations(df, spec.key).scalar() if spec.key else F.lit(0).cast("long")
     return row_level.select(
-        F.lit(table).alias("table_name"),
-        "rows",
-        F.col("null_violations").cast("long"),
-        keys.alias("key_violations"),
-        F.col("domain_violations").cast("long"),
+        F.lit(table).alias("table_name"), "rows", "null_violations", keys.alias("key_violations"), "domain_violations"
     )
 
 

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import DEFAULT_CONFIG, AnalysisConfig
@@ -69,9 +69,12 @@ PUBLISHED = (
 # ---------------------------------------------------------------- load
 
 
-def load_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows read and rows breaking the not-null, key and domain rules."""
-    return reduce(DataFrame.unionByName, [quality.load_summary(df, n) for n, df in tables.items()])
+def load_report(tables: dict[str, DataFrame], counted: dict[str, dict[str, int]]) -> DataFrame:
+    """Per table: rows read and rows breaking the not-null, key and domain rules.
+
+    ``counted`` holds what was counted per table while its rows were written.
+    """
+    return reduce(DataFrame.unionByName, [quality.load_summary(df, n, counted[n]) for n, df in tables.items()])
 
 
 def stage_tables(tables: MarketTables, staging: str, strict: bool = False) -> DataFrame:
@@ -80,22 +83,23 @@ def stage_tables(tables: MarketTables, staging: str, strict: bool = False) -> Da
     With ``strict`` any rule violation raises before a staging table is
     written.  Staging keeps every row as read.  Column statistics of the
     staged tables are written to ``<staging>/_column_statistics``.  Returns the
-    per-table report computed over the staged copies.
+    per-table report: rows and broken rules are counted as the rows are written,
+    repeated keys over the staged copies.
     """
     spark, frames = tables.spark, tables.by_name()
     if strict:
         quality.raise_on_violations(quality.validate_tables(frames))
-    run_together(
-        spark,
-        {
-            name: (lambda df=df, name=name: df.write.mode("overwrite").parquet(table_path(staging, name)))
-            for name, df in frames.items()
-        },
-        publish_parallelism(spark),
-    )
+
+    def stage(name: str, df: DataFrame) -> dict[str, int]:
+        counted = Observation()
+        df.observe(counted, *quality.row_summary(name)).write.mode("overwrite").parquet(table_path(staging, name))
+        return counted.get
+
+    writes = {name: (lambda name=name, df=df: stage(name, df)) for name, df in frames.items()}
+    counted = run_together(spark, writes, publish_parallelism(spark))
     staged = MarketTables.from_folder(spark, staging).by_name()
     quality.column_statistics(staged).write.mode("overwrite").parquet(f"{staging}/_column_statistics")
-    return load_report(staged)
+    return load_report(staged, counted)
 
 
 def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:

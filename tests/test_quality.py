@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marketlens.operators import quality
 from marketlens.plans.pipeline import stage_tables
+from marketlens.schemas import TABLE_NAMES, TABLES
 from marketlens.sources.tables import MarketTables
 from tests.builders import T, customer, make_tables, order, payment, review, write_tables
 
@@ -62,3 +65,27 @@ def test_statistics_read_each_table_once(spark, scratch_dir):
     assert found["customers", "customer_unique_id"] == (5, 1, 2)
     assert found["customers", "customer_state"] == (5, 1, 3)
     assert found["sellers", "seller_id"] == (0, 0, 0)
+
+
+@pytest.mark.parametrize("stored", [True, False])
+def test_load_report_reads_only_keys_again(spark, scratch_dir, stored):
+    # Made-up rows: a repeated order, a missing status, a missing key, a score of 6 and a state of three characters.
+    rows = {name: [] for name in TABLE_NAMES} | _planted(spark)
+    rows["customers"] = [*rows["customers"], customer(None, None)]
+    folder = write_tables(spark, f"{scratch_dir}/raw", **rows)
+    tables = MarketTables.from_folder(spark, folder) if stored else make_tables(spark, **rows)
+    report = stage_tables(tables, f"{scratch_dir}/staging")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    read = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    keys = [",".join(TABLES[name].key) for name in TABLE_NAMES if TABLES[name].key]
+    assert sorted(re.sub(r"#\d+", "", columns) for columns in read) == sorted(keys)
+    found = {row[0]: row[1:] for row in map(tuple, report.collect())}
+    assert found == {name: (0, 0, 0, 0) for name in TABLE_NAMES} | {
+        "market_orders": (3, 1, 1, 0),
+        "customers": (3, 1, 1, 1),
+        "order_reviews": (1, 0, 0, 1),
+        "order_payments": (2, 0, 1, 0),
+    }
+    alone = [quality.load_summary(tables.table(name), name).first() for name in ("customers", "geolocation")]
+    assert {row[0]: row[1:] for row in map(tuple, alone)} == {name: found[name] for name in ("customers", "geolocation")}
+    assert report.columns == ["table_name", "rows", "null_violations", "key_violations", "domain_violations"]
